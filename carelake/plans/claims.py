@@ -361,3 +361,112 @@ def approx_heavy_providers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy.select("provider_id", "est_rows", "share")
 
 
+
+
+# Reference SQL (DuckDB, raw tables as views under their own names) ---------------------------------
+
+# Current valid claims: latest row per claim, amounts parsed, rules applied, status mapped.
+CURRENT_VALID_CLAIMS_SQL = r"""
+WITH cur AS (
+    SELECT * FROM claim_feed
+    QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY arrived_at DESC) = 1
+), parsed AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(trim(claim_amount, ' '), '-?[0-9]{1,10}(\.[0-9]{1,2})?')
+             THEN CAST(trim(claim_amount, ' ') AS DECIMAL(12,2)) END AS amt,
+        CASE WHEN regexp_full_match(trim(approved_amount, ' '), '-?[0-9]{1,10}(\.[0-9]{1,2})?')
+             THEN CAST(trim(approved_amount, ' ') AS DECIMAL(12,2)) END AS appr,
+        CASE lower(trim(claim_status, ' ')) WHEN 'approved' THEN 'Approved' WHEN 'pending' THEN 'Pending'
+             WHEN 'rejected' THEN 'Rejected' ELSE 'Unknown' END AS status
+    FROM cur
+)
+SELECT * FROM parsed WHERE amt > 0 AND appr >= 0 AND appr <= amt
+"""
+
+HOSPITAL_CLAIM_KPIS_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT hospital_id, count(*) AS claims, sum(amt) AS billed, sum(appr) AS approved,
+       sum(amt) - sum(appr) AS patient_share, round(count_if(status = 'Approved') / count(*), 4) AS approval_rate
+FROM valid GROUP BY hospital_id
+"""
+
+MONTHLY_CLAIM_TREND_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT CAST(date_trunc('month', claim_date) AS DATE) AS month, count(*) AS claims, sum(amt) AS billed, sum(appr) AS approved,
+       count_if(status = 'Approved') AS approved_claims, count_if(status = 'Pending') AS pending_claims,
+       count_if(status = 'Rejected') AS rejected_claims, count_if(status = 'Unknown') AS unknown_claims
+FROM valid GROUP BY 1
+"""
+
+PATIENT_CLAIM_TOTALS_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT patient_id, count(*) AS claims, sum(amt) AS billed, sum(appr) AS approved, sum(amt) - sum(appr) AS patient_share,
+       min(claim_date) AS first_claim_date, max(claim_date) AS last_claim_date
+FROM valid GROUP BY patient_id
+"""
+
+PROVIDER_CLAIM_LOAD_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT provider_id, count(*) AS claims, sum(amt) AS billed, count(DISTINCT hospital_id) AS hospitals,
+       count(*) / (SELECT count(*) FROM valid) AS share
+FROM valid GROUP BY provider_id
+"""
+
+TOP_HOSPITALS_BY_BILLED_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL}),
+per AS (SELECT hospital_id, sum(amt) AS billed, count(*) AS claims FROM valid WHERE hospital_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY billed DESC, hospital_id) AS INTEGER) AS rank, hospital_id, billed, claims
+FROM per ORDER BY rank LIMIT 10
+"""
+
+CLAIM_STATUS_STANDARDIZE_SQL = """
+SELECT claim_status AS raw_status,
+       CASE lower(trim(claim_status, ' ')) WHEN 'approved' THEN 'Approved' WHEN 'pending' THEN 'Pending'
+            WHEN 'rejected' THEN 'Rejected' ELSE 'Unknown' END AS status,
+       count(*) AS row_count
+FROM claim_feed GROUP BY claim_status
+"""
+
+CONFORM_CLAIM_AMOUNTS_SQL = r"""
+SELECT claim_id, arrived_at,
+    CASE WHEN regexp_full_match(trim(claim_amount, ' '), '-?[0-9]{1,10}(\.[0-9]{1,2})?')
+         THEN CAST(trim(claim_amount, ' ') AS DECIMAL(12,2)) END AS claim_amount,
+    CASE WHEN regexp_full_match(trim(approved_amount, ' '), '-?[0-9]{1,10}(\.[0-9]{1,2})?')
+         THEN CAST(trim(approved_amount, ' ') AS DECIMAL(12,2)) END AS approved_amount
+FROM claim_feed
+"""
+
+VALIDATE_CLAIMS_SQL = f"""
+WITH p AS ({CONFORM_CLAIM_AMOUNTS_SQL}),
+r AS (
+    SELECT claim_id, arrived_at,
+        coalesce(claim_amount > 0, false) AS ok1,
+        coalesce(approved_amount >= 0 AND approved_amount <= claim_amount, false) AS ok2
+    FROM p
+)
+SELECT claim_id, arrived_at,
+    list_filter([CASE WHEN NOT ok1 THEN 'amount_positive' END, CASE WHEN NOT ok2 THEN 'approved_in_range' END],
+                lambda name: name IS NOT NULL) AS failed_rules,
+    ok1 AND ok2 AS is_valid
+FROM r
+"""
+
+DISTINCT_CLAIM_ROWS_SQL = "SELECT DISTINCT * FROM claim_feed"
+
+DUPLICATE_CLAIM_REPORT_SQL = """
+WITH d AS (SELECT claim_id, count(*) AS n FROM (SELECT DISTINCT * FROM claim_feed) GROUP BY claim_id)
+SELECT c.claim_id, count(*) AS row_count, count(DISTINCT c.arrived_at) AS deliveries,
+       count(*) - any_value(d.n) AS repeated_lines, min(c.arrived_at) AS first_arrival, max(c.arrived_at) AS last_arrival
+FROM claim_feed c JOIN d USING (claim_id)
+GROUP BY c.claim_id HAVING count(*) > 1
+"""
+
+LATE_ARRIVING_CLAIMS_SQL = """
+WITH first AS (
+    SELECT claim_id, submitted_at, arrived_at FROM claim_feed
+    QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY arrived_at, submitted_at) = 1
+)
+SELECT claim_id, submitted_at, arrived_at AS first_arrival,
+       CAST(CAST(arrived_at AS DATE) - CAST(submitted_at AS DATE) AS INTEGER) AS delay_days
+FROM first WHERE CAST(arrived_at AS DATE) - CAST(submitted_at AS DATE) >= 2
+"""

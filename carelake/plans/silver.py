@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import age_years, full_name, normalize_email, proper_case, standardize_gender
-from carelake.operators.scd import IGNORED, NEW, OUTCOME, REOPENED, scd1_merge, scd2_merge, scd2_timeline
+from carelake.operators.scd import IGNORED, NEW, OUTCOME, REOPENED, SEED, scd1_merge, scd2_merge, scd2_timeline
 from carelake.sources.tables import read_source
 
 PATIENT_KEY = "patient_id"
@@ -124,10 +124,15 @@ def patient_history(
     return scd2_merge(current, rows, [PATIENT_KEY], PATIENT_TRACKED, DELIVERY, null_safe=null_safe).select(*PATIENT_VERSION_COLUMNS)
 
 
-def patient_change_feed(feed: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Per delivery: rows received, distinct patients, and how each patient's row changed the dimension."""
+def patient_change_feed(feed: DataFrame, current: DataFrame | None = None, null_safe: bool = False) -> DataFrame:
+    """Per delivery: rows received, distinct patients, and how each patient's row changed the dimension.
+
+    ``new_patients`` had no version before the run, ``reopened`` closed
+    their active version and opened a new one (so ``closed`` equals it) and
+    ``ignored`` kept their active version.
+    """
     received = feed.groupBy(DELIVERY).agg(F.count(F.lit(1)).alias("received"))
-    timeline = patient_history(feed, null_safe=null_safe, with_outcome=True)
+    timeline = patient_history(feed, current, null_safe=null_safe, with_outcome=True).filter(F.col(OUTCOME) != SEED)
     outcomes = timeline.groupBy(DELIVERY).agg(
         F.count(F.lit(1)).alias("patients"),
         F.count_if(F.col(OUTCOME) == NEW).alias("new_patients"),

@@ -77,7 +77,8 @@ class Lake:
     def in_scratch(cls, spark: SparkSession, purpose: str = "lake") -> "Lake":
         """A new, empty lake in the shared scratch folder with its own catalog prefix."""
         tag = uuid.uuid4().hex[:10]
-        return cls(spark, f"{scratch_dir(spark)}/{purpose}-{tag}", prefix=f"{purpose}_{tag}")
+        prefix = "".join(ch if ch.isalnum() else "_" for ch in purpose)
+        return cls(spark, f"{scratch_dir(spark)}/{purpose}-{tag}", prefix=f"{prefix}_{tag}")
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}_{layer}"
@@ -106,6 +107,16 @@ class Lake:
         self.register(layer, table, location)
         return location
 
+    def overwrite_together(self, layer: str, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables of one layer, repointing them only after every write succeeded."""
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        locations = {}
+        for table, df in tables.items():
+            locations[table] = f"{self.path(layer, table)}/v{stamp}-{uuid.uuid4().hex[:8]}"
+            df.write.mode("errorifexists").parquet(locations[table])
+        for table, location in locations.items():
+            self.register(layer, table, location)
+
     def register(self, layer: str, table: str, location: str, options: dict[str, str] | None = None) -> None:
         """Point ``<prefix>_<layer>.<table>`` at ``location`` (an existing Parquet folder)."""
         spark = self.spark
