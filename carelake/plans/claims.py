@@ -329,16 +329,16 @@ def claims_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_with_patient_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_claims(_claims(spark, data_dir)).select(CLAIM_KEY, "patient_id", "claim_date", "claim_amount")
-    return with_patient_version(current, silver.patient_history_job(spark, data_dir))
+    return with_patient_version(current, silver.patient_history_job(spark, data_dir, columns=("gender",)))
 
 
 def insurance_plan_claim_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insurance_plan_claim_kpis(_valid(spark, data_dir), silver.patient_history_job(spark, data_dir))
+    return insurance_plan_claim_kpis(_valid(spark, data_dir), silver.patient_history_job(spark, data_dir, columns=("gender",)))
 
 
 def patient_share_by_insurer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = silver.clean_insurance_plans(read_source(spark, data_dir, "master_insurance_plan"))
-    return patient_share_by_insurer(_valid(spark, data_dir), silver.patient_history_job(spark, data_dir), plans)
+    return patient_share_by_insurer(_valid(spark, data_dir), silver.patient_history_job(spark, data_dir, columns=("gender",)), plans)
 
 
 def approx_distinct_patients_by_hospital_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,14 +192,22 @@ def _silver_inputs(spark: SparkSession, data_dir: str):
     return hospitals, specialties, plans
 
 
+# Patient columns the marts read; the history is built from these alone.
+MART_PATIENT_COLUMNS = ("full_name", "gender", "dob", "age", "registration_date")
+
+
+def _mart_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.patient_history_job(spark, data_dir, columns=MART_PATIENT_COLUMNS)
+
+
 def patient_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, plans = _silver_inputs(spark, data_dir)
-    return patient_analytics(silver.patient_history_job(spark, data_dir), plans)
+    return patient_analytics(_mart_patients(spark, data_dir), plans)
 
 
 def patient_analytics_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, plans = _silver_inputs(spark, data_dir)
-    return patient_analytics(silver.patient_history_job(spark, data_dir), plans, current_only=True)
+    return patient_analytics(_mart_patients(spark, data_dir), plans, current_only=True)
 
 
 def provider_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,16 +222,16 @@ def hospital_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insurance_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, plans = _silver_inputs(spark, data_dir)
-    return insurance_summary(silver.patient_history_job(spark, data_dir), plans)
+    return insurance_summary(_mart_patients(spark, data_dir), plans)
 
 
 def insurance_summary_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, plans = _silver_inputs(spark, data_dir)
-    return insurance_summary(silver.patient_history_job(spark, data_dir), plans, current_only=True)
+    return insurance_summary(_mart_patients(spark, data_dir), plans, current_only=True)
 
 
 def insurance_summary_by_plan_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insurance_summary_by_plan_id(silver.patient_history_job(spark, data_dir))
+    return insurance_summary_by_plan_id(_mart_patients(spark, data_dir))
 
 
 def top_staffed_hospitals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +243,7 @@ def hospital_specialty_staffing_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def patient_age_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return patient_age_bands(silver.patient_history_job(spark, data_dir))
+    return patient_age_bands(_mart_patients(spark, data_dir))
 
 
 def patient_active_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,8 +259,48 @@ def patient_as_of_date_job(spark: SparkSession, data_dir: str, day: dt.date = AS
 
 
 def patient_history_lengths_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return patient_history_lengths(silver.patient_history_job(spark, data_dir))
+    return patient_history_lengths(silver.patient_history_job(spark, data_dir, columns=()))
 
 
 def patient_plan_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return patient_plan_transitions(silver.patient_history_job(spark, data_dir))
+    return patient_plan_transitions(silver.patient_history_job(spark, data_dir, columns=()))
+
+
+# Reference SQL (DuckDB, raw tables as views under their own names) ---------------------------------
+
+
+def _proper_case_sql(c: str) -> str:
+    return f"array_to_string(list_transform(string_split(trim({c}, ' '), ' '), lambda w: concat(upper(w[1]), lower(w[2:]))), ' ')"
+
+
+def _rounded_avg_sql(c: str) -> str:
+    # Half-up rounding to 2 places of a mean of non-negative integers, computed exactly.
+    n = f"count({c})"
+    return f"CASE WHEN {n} = 0 THEN NULL ELSE ((200 * sum({c}) + {n}) // (2 * {n}))::DOUBLE / 100 END"
+
+
+CURRENT_PROVIDERS_SQL = "SELECT * FROM provider_feed QUALIFY row_number() OVER (PARTITION BY provider_id ORDER BY arrived_at DESC) = 1"
+
+HOSPITAL_SUMMARY_SQL = f"""
+WITH p AS ({CURRENT_PROVIDERS_SQL}),
+h AS (
+    SELECT hospital_id, {_proper_case_sql("hospital_name")} AS hospital_name, {_proper_case_sql("city")} AS city,
+           {_proper_case_sql("state")} AS state, {_proper_case_sql("hospital_type")} AS hospital_type, bed_capacity, established_year
+    FROM master_hospital
+),
+j AS (
+    SELECT p.provider_id, p.years_experience, p.specialty_id, h.hospital_id, h.hospital_name, h.city, h.state, h.hospital_type,
+           h.bed_capacity, h.established_year
+    FROM p LEFT JOIN h ON p.hospital_id = h.hospital_id LEFT JOIN master_specialty s ON p.specialty_id = s.specialty_id
+)
+SELECT hospital_id, hospital_name, city, state, hospital_type, bed_capacity, established_year,
+       count(provider_id) AS total_providers, {_rounded_avg_sql("years_experience")} AS avg_years_experience,
+       count(DISTINCT specialty_id) AS total_departments
+FROM j GROUP BY ALL
+"""
+
+HOSPITAL_SPECIALTY_STAFFING_SQL = f"""
+WITH p AS ({CURRENT_PROVIDERS_SQL})
+SELECT hospital_id, specialty_id, count(*) AS providers, {_rounded_avg_sql("years_experience")} AS avg_years_experience
+FROM p GROUP BY ALL
+"""

@@ -110,18 +110,31 @@ def prepare_patient_rows(feed: DataFrame) -> DataFrame:
 
 
 def patient_history(
-    feed: DataFrame, current: DataFrame | None = None, null_safe: bool = False, with_outcome: bool = False
+    feed: DataFrame,
+    current: DataFrame | None = None,
+    null_safe: bool = False,
+    with_outcome: bool = False,
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """The patient dimension after merging every delivery in ``feed`` into ``current``, in arrival order.
 
     ``current=None`` starts from an empty dimension.  With
     ``with_outcome=True`` the result is the merge timeline instead: every
-    active version and delivered row with its outcome.
+    active version and delivered row with its outcome.  ``columns`` limits
+    the versions to those columns (plus the key, tracked and date columns),
+    so a report that needs a few of them reads only those from the feed.
     """
     rows = prepare_patient_rows(feed)
+    wanted = list(PATIENT_VERSION_COLUMNS)
+    if columns is not None:
+        needed = {PATIENT_KEY, DELIVERY, "start_date", "end_date", "is_active", *PATIENT_TRACKED, *columns}
+        wanted = [c for c in PATIENT_VERSION_COLUMNS if c in needed]
+        rows = rows.select(*[c for c in rows.columns if c in needed])
+        if current is not None:
+            current = current.select(*wanted)
     if with_outcome:
         return scd2_timeline(current, rows, [PATIENT_KEY], PATIENT_TRACKED, DELIVERY, null_safe=null_safe)
-    return scd2_merge(current, rows, [PATIENT_KEY], PATIENT_TRACKED, DELIVERY, null_safe=null_safe).select(*PATIENT_VERSION_COLUMNS)
+    return scd2_merge(current, rows, [PATIENT_KEY], PATIENT_TRACKED, DELIVERY, null_safe=null_safe).select(*wanted)
 
 
 def patient_change_feed(feed: DataFrame, current: DataFrame | None = None, null_safe: bool = False) -> DataFrame:
@@ -209,9 +222,9 @@ def silver_insurance_plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_insurance_plans(read_source(spark, data_dir, "master_insurance_plan"))
 
 
-def patient_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_history_job(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Every patient version after one run per delivery of the patient feed."""
-    return patient_history(read_source(spark, data_dir, "patient_feed"))
+    return patient_history(read_source(spark, data_dir, "patient_feed"), columns=columns)
 
 
 def patient_history_null_safe_job(spark: SparkSession, data_dir: str) -> DataFrame:
