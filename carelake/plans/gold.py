@@ -25,6 +25,15 @@ def active_versions(patients: DataFrame) -> DataFrame:
     return patients.filter(F.col("is_active") == "Y")
 
 
+# Contact columns removed from patient detail marts.
+SENSITIVE_COLUMNS = ("email", "address")
+
+
+def drop_sensitive(df: DataFrame, columns: tuple[str, ...] = SENSITIVE_COLUMNS) -> DataFrame:
+    """Remove contact columns; identifying columns such as name and birth date remain."""
+    return df.drop(*columns)
+
+
 def patient_analytics(patients: DataFrame, plans: DataFrame, current_only: bool = False) -> DataFrame:
     """One row per patient version (or current version) with its insurance plan.
 

@@ -27,6 +27,11 @@ MASTER_CLEANERS = {
 }
 
 
+def _delivery_log(pending: DataFrame) -> DataFrame:
+    """One row per merged delivery: its arrival time and rows received."""
+    return pending.groupBy(DELIVERY).agg(F.count(F.lit(1)).alias("received"))
+
+
 def _pending(lake: Lake, bronze: DataFrame, log_table: str) -> DataFrame:
     done = lake.read_if_exists("silver", log_table)
     mark = done.agg(F.max(DELIVERY)).first()[0] if done is not None else None
@@ -41,8 +46,8 @@ def refresh_patients(lake: Lake, bronze: DataFrame, table: str = "patients", nul
         if not pending.isEmpty():
             current = lake.read_if_exists("silver", table)
             done = lake.read_if_exists("silver", log_table)
-            changes = silver.patient_change_feed(pending, current, null_safe=null_safe)
-            log = changes if done is None else done.unionByName(changes)
+            received = _delivery_log(pending)
+            log = received if done is None else done.unionByName(received)
             history = silver.patient_history(pending, current, null_safe=null_safe)
             lake.overwrite_together("silver", {table: history, log_table: log})
     finally:
@@ -58,8 +63,8 @@ def refresh_providers(lake: Lake, bronze: DataFrame, table: str = "providers") -
         if not pending.isEmpty():
             current = lake.read_if_exists("silver", table)
             done = lake.read_if_exists("silver", log_table)
-            changes = silver.provider_change_audit(pending)
-            log = changes if done is None else done.unionByName(changes)
+            received = _delivery_log(pending)
+            log = received if done is None else done.unionByName(received)
             lake.overwrite_together("silver", {table: silver.current_providers(pending, current), log_table: log})
     finally:
         pending.unpersist()
@@ -76,8 +81,8 @@ def refresh_claims_current(lake: Lake, bronze: DataFrame, table: str = "claims_c
         if not pending.isEmpty():
             current = lake.read_if_exists("silver", table)
             done = lake.read_if_exists("silver", log_table)
-            changes = pending.groupBy(DELIVERY).agg(F.count(F.lit(1)).alias("received"))
-            log = changes if done is None else done.unionByName(changes)
+            received = _delivery_log(pending)
+            log = received if done is None else done.unionByName(received)
             merged = scd1_merge(current, pending, [claim_plans.CLAIM_KEY], DELIVERY).select(*claim_plans.CLAIM_COLUMNS)
             lake.overwrite_together("silver", {table: merged, log_table: log})
     finally:

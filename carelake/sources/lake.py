@@ -150,6 +150,12 @@ class Lake:
                 return True
         return False
 
+    def sql(self, query: str, **frames: DataFrame) -> DataFrame:
+        """Run Spark SQL over DataFrames exposed as temporary views under the given names."""
+        for view, df in frames.items():
+            df.createOrReplaceTempView(view)
+        return self.spark.sql(query)
+
     def row_counts(self, tables: list[tuple[str, str]]) -> DataFrame:
         """One row per (layer, table): table_name, layer, row_count."""
         parts = [

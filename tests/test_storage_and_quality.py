@@ -97,3 +97,26 @@ def test_delivery_profile_detects_resends(spark):
 
 def test_scratch_dir_comes_from_the_session(spark):
     assert scratch_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+
+
+def test_sql_over_named_frames_and_sensitive_columns(spark):
+    from carelake.plans.gold import drop_sensitive
+
+    lake = Lake.in_scratch(spark, "t")
+    df = spark.createDataFrame([(1, "a@x", "street", "Ann")], "id int, email string, address string, name string")
+    assert lake.sql("SELECT count(*) AS n FROM people", people=df).collect()[0].n == 1
+    assert drop_sensitive(df).columns == ["id", "name"]
+
+
+def test_patient_mart_reads_no_contact_columns(spark):
+    from carelake.plans import gold
+    from tests.conftest import data_dir
+
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        gold.patient_analytics_job(spark, data_dir("sf0.001")).explain()
+    scans = [line for line in out.getvalue().splitlines() if "ReadSchema" in line and "patient_id" in line]
+    assert scans and all("email" not in s and "address" not in s for s in scans)
