@@ -61,15 +61,18 @@ def validate_claims(claims: DataFrame) -> DataFrame:
     return validate(conform_amounts(claims), claim_rules())
 
 
-def curate_claims(claims: DataFrame, now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+def curate_claims(claims: DataFrame, now: dt.datetime | None = None, distinct: bool = True) -> tuple[DataFrame, DataFrame]:
     """(valid, quarantine) claim rows; identical rows count once.
 
+    ``distinct=False`` skips the duplicate-row removal for input that is
+    already one row per claim.
+
     Valid rows get a standard status, ``patient_share`` (claimed minus
     approved) and ``load_time``; quarantined rows keep the parsed amounts
     and name the rules they failed.
     """
     stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    valid, rejected = split_valid(validate_claims(distinct_rows(claims)))
+    valid, rejected = split_valid(validate_claims(distinct_rows(claims) if distinct else claims))
     curated = valid.select(
         *[c for c in CLAIM_COLUMNS if c not in ("claim_status", "source_file", DELIVERY)],
         standardize_claim_status("claim_status").alias("claim_status"),
@@ -92,7 +95,7 @@ def current_valid_claims(claims: DataFrame) -> DataFrame:
     A claim whose latest row is invalid is left out even if an earlier row
     was valid, because validation runs after the current row is chosen.
     """
-    valid, _ = curate_claims(current_claims(claims))
+    valid, _ = curate_claims(current_claims(claims), distinct=False)
     return valid
 
 
