@@ -220,7 +220,7 @@ def patient_share_by_insurer(valid: DataFrame, patients: DataFrame, plans: DataF
     return joined.groupBy(F.col("i.insurance_provider").alias("insurance_provider")).agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum(F.col("c.patient_share")).alias("patient_share"),
-        rounded_avg(F.col("c.patient_share")).alias("avg_patient_share"),
+        rounded_avg(F.col("c.patient_share")).cast("double").alias("avg_patient_share"),
     )
 
 
