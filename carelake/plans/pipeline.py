@@ -21,6 +21,7 @@ from carelake.sources.feeds import FEED_SCHEMAS
 from carelake.sources.lake import Lake
 from carelake.sources.snapshots import read_snapshot
 from carelake.streaming.ingest import ingest_feed
+from carelake.streaming.source import FILES_PER_BATCH
 
 # Stored tables in run order: (reported name, layer, table in the lake).
 STORED_TABLES = (
@@ -67,7 +68,7 @@ def run_pipeline(spark: SparkSession, lake: Lake, sources: PipelineSources, now:
             f"{lake.root}/_checkpoints/bronze_{table}",
             FEED_SCHEMAS[table],
             sources.feed_format,
-            sources.feed_files_per_batch.get(table),
+            sources.feed_files_per_batch.get(table, FILES_PER_BATCH),
         )
 
     for table in MASTER_KEYS:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.sources.lake import Lake, path_exists, run_timestamp
-from carelake.streaming.source import checked_batch, read_feed_stream, run_available
+from carelake.streaming.source import FILES_PER_BATCH, checked_batch, read_feed_stream, run_available
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def ingest_feed(
     checkpoint: str,
     schema: StructType | str,
     fmt: str = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame | None:
     """Append every file landed since the last run to bronze ``table`` and register it.
 
