@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def wall_clock(time: dt.datetime) -> Column:
+    """A time without zone as a literal, the same in every session time zone."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def high_water_mark(df: DataFrame, col: str) -> DataFrame:
     """One row, ``latest``: the greatest value of ``col``; NULL for an empty input."""
     return df.agg(F.max(col).alias("latest"))
@@ -28,4 +33,4 @@ def batches_since(df: DataFrame, col: str, since: dt.datetime | None) -> DataFra
     """Rows whose ``col`` is strictly greater than ``since``; every row when ``since`` is None."""
     if since is None:
         return df
-    return df.filter(F.col(col) > F.lit(since))
+    return df.filter(F.col(col) > wall_clock(since))

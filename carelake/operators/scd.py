@@ -93,6 +93,17 @@ def scd2_timeline(
     """
     src_cols = list(source.columns)
     version_cols = [*src_cols, end_col, active_col]
+    # A NULL key equals no other: each such row opens a version that nothing closes.
+    has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    unkeyed = source.filter(~has_key).select(
+        *src_cols, F.lit(None).cast("date").alias(end_col), F.lit("Y").alias(active_col), F.lit(NEW).alias(OUTCOME)
+    )
+    if target is not None:
+        unkeyed = unkeyed.unionByName(
+            target.filter((F.col(active_col) == "Y") & ~has_key).select(*version_cols, F.lit(SEED).alias(OUTCOME))
+        )
+        target = target.filter(has_key)
+    source = source.filter(has_key)
     events = unique_per_key(source, [*keys, order_col], what="key and delivery").select(
         *src_cols,
         F.lit(None).cast("date").alias(end_col),
@@ -165,7 +176,7 @@ def scd2_timeline(
             out.append(F.when(is_version & F.col("_end").isNotNull(), F.lit("N")).otherwise(F.col(f"r.{c}")).alias(c))
         else:
             out.append(F.col(f"r.{c}").alias(c))
-    return exploded.select(*out, F.col(OUTCOME))
+    return exploded.select(*out, F.col(OUTCOME)).unionByName(unkeyed)
 
 
 def scd2_merge(

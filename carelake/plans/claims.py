@@ -9,6 +9,7 @@ that pass the validation rules.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from carelake.operators.dedup import distinct_rows, earliest_per_key, latest_per
 from carelake.operators.marts import count_equal, rounded_avg, top_n
 from carelake.operators.validate import split_valid, validate
 from carelake.plans import silver
+from carelake.sources.lake import Lake, stored
 from carelake.sources.tables import read_source
 
 CLAIM_KEY = "claim_id"
@@ -42,6 +44,10 @@ CLAIM_COLUMNS = (
 )
 
 
+# What choosing, validating and curating a claim row takes, whatever a report shows.
+ASSESSED_COLUMNS = (CLAIM_KEY, DELIVERY, "claim_amount", "approved_amount", "claim_status")
+
+
 def claim_rules() -> dict[str, Column]:
     """Validation rules on parsed amounts, in reporting order; a NULL amount fails."""
     amount, approved = F.col("claim_amount"), F.col("approved_amount")
@@ -74,11 +80,10 @@ def curate_claims(claims: DataFrame, now: dt.datetime | None = None, distinct: b
     stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
     valid, rejected = split_valid(validate_claims(distinct_rows(claims) if distinct else claims))
     curated = valid.select(
-        *[c for c in CLAIM_COLUMNS if c not in ("claim_status", "source_file", DELIVERY)],
+        *[c for c in CLAIM_COLUMNS if c in claims.columns and c not in ("claim_status", "source_file", DELIVERY)],
         standardize_claim_status("claim_status").alias("claim_status"),
         (F.col("claim_amount") - F.col("approved_amount")).alias("patient_share"),
-        "source_file",
-        DELIVERY,
+        *[c for c in ("source_file", DELIVERY) if c in claims.columns],
         stamp.alias("load_time"),
     )
     return curated, rejected.withColumn("load_time", stamp)
@@ -89,13 +94,15 @@ def current_claims(claims: DataFrame) -> DataFrame:
     return latest_per_key(claims, [CLAIM_KEY], DELIVERY)
 
 
-def current_valid_claims(claims: DataFrame) -> DataFrame:
+def current_valid_claims(claims: DataFrame, columns: Sequence[str] = CLAIM_COLUMNS) -> DataFrame:
     """Current claims whose current row passes the rules, curated as in ``curate_claims``.
 
     A claim whose latest row is invalid is left out even if an earlier row
     was valid, because validation runs after the current row is chosen.
     """
-    valid, _ = curate_claims(current_claims(claims), distinct=False)
+    needed = {*columns, *ASSESSED_COLUMNS}
+    rows = claims.select(*[c for c in CLAIM_COLUMNS if c in needed])
+    valid, _ = curate_claims(current_claims(rows), distinct=False)
     return valid
 
 
@@ -139,6 +146,43 @@ def provider_claim_load(valid: DataFrame) -> DataFrame:
     return load.withColumn("share", F.col("claims") / total)
 
 
+def claims_by_provider_hospital_month(valid: DataFrame) -> DataFrame:
+    """Claims and money per provider, hospital and month of service; NULL is a value of its own."""
+    return valid.groupBy("provider_id", "hospital_id", month_start("claim_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("claims"), *_money(valid)
+    )
+
+
+def suspected_double_billing(valid: DataFrame) -> DataFrame:
+    """Different claims of one provider for one patient on one day, with the money beyond the largest claim."""
+    service = ["patient_id", "provider_id", "claim_date"]
+    together = valid.dropna(subset=service).groupBy(*service).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.array_sort(F.collect_list(CLAIM_KEY)).alias("claim_ids"),
+        F.sum("claim_amount").alias("billed"),
+        (F.sum("claim_amount") - F.max("claim_amount")).alias("at_risk"),
+    )
+    return together.filter("claims > 1")
+
+
+def claim_decision_turnaround(claims: DataFrame) -> DataFrame:
+    """Per month of submission: claims decided, mean days to the first decision, and decisions later reversed."""
+    status = standardize_claim_status("claim_status")
+    decision = F.when(status.isin("Approved", "Rejected"), F.struct(F.col(DELIVERY).alias("at"), status.alias("status")))
+    per_claim = claims.groupBy(CLAIM_KEY).agg(
+        F.min(F.struct(DELIVERY, "submitted_at"))["submitted_at"].alias("submitted"),
+        F.min(decision).alias("first"),
+        F.max(decision).alias("last"),
+    )
+    return per_claim.groupBy(month_start("submitted").alias("month")).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count("first").alias("decided"),
+        F.count_if(F.col("first").isNull()).alias("undecided"),
+        F.avg(F.date_diff(F.to_date("first.at"), F.to_date("submitted"))).alias("avg_days"),
+        F.count_if(F.col("first.status") != F.col("last.status")).alias("reversed"),
+    )
+
+
 def patient_claim_totals(valid: DataFrame) -> DataFrame:
     """Claims, money and first / last date of service per patient."""
     totals = valid.groupBy("patient_id").agg(
@@ -271,8 +315,9 @@ def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "claim_feed")
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_valid_claims(_claims(spark, data_dir))
+def _valid(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current valid claims with ``columns`` besides the assessed ones (default: all), which alone are read."""
+    return current_valid_claims(_claims(spark, data_dir), columns or CLAIM_COLUMNS)
 
 
 def conform_claim_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +325,13 @@ def conform_claim_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_claims(_claims(spark, data_dir)).select(CLAIM_KEY, DELIVERY, "failed_rules", "is_valid")
+    """Store valid and rejected claim rows as two tables and return both."""
+    checked = stored(validate_claims(_claims(spark, data_dir)).select(CLAIM_KEY, DELIVERY, "failed_rules", "is_valid"), "validated")
+    lake = Lake.in_scratch(spark, "claims")
+    lake.overwrite_together(
+        "silver", {"claims_validated": checked.filter("is_valid"), "claims_quarantine": checked.filter("NOT is_valid")}
+    )
+    return lake.read("silver", "claims_validated").unionByName(lake.read("silver", "claims_quarantine"))
 
 
 def distinct_claim_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,23 +355,35 @@ def late_arriving_claims_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hospital_claim_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hospital_claim_kpis(_valid(spark, data_dir))
+    return hospital_claim_kpis(_valid(spark, data_dir, "hospital_id"))
 
 
 def monthly_claim_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_claim_trend(_valid(spark, data_dir))
+    return monthly_claim_trend(_valid(spark, data_dir, "claim_date"))
 
 
 def provider_claim_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return provider_claim_load(_valid(spark, data_dir))
+    return provider_claim_load(_valid(spark, data_dir, "provider_id", "hospital_id"))
 
 
 def patient_claim_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return patient_claim_totals(_valid(spark, data_dir))
+    return patient_claim_totals(_valid(spark, data_dir, "patient_id", "claim_date"))
 
 
 def top_hospitals_by_billed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_hospitals_by_billed(_valid(spark, data_dir))
+    return top_hospitals_by_billed(_valid(spark, data_dir, "hospital_id"))
+
+
+def claims_by_provider_hospital_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claims_by_provider_hospital_month(_valid(spark, data_dir, "provider_id", "hospital_id", "claim_date"))
+
+
+def suspected_double_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suspected_double_billing(_valid(spark, data_dir, "patient_id", "provider_id", "claim_date"))
+
+
+def claim_decision_turnaround_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return claim_decision_turnaround(_claims(spark, data_dir))
 
 
 def claims_enriched_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,12 +399,12 @@ def claims_with_patient_version_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def insurance_plan_claim_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insurance_plan_claim_kpis(_valid(spark, data_dir), silver.patient_history_job(spark, data_dir, columns=("gender",)))
+    return insurance_plan_claim_kpis(_valid(spark, data_dir, "patient_id", "claim_date"), silver.patient_history_job(spark, data_dir, columns=("gender",)))
 
 
 def patient_share_by_insurer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = silver.clean_insurance_plans(read_source(spark, data_dir, "master_insurance_plan"))
-    return patient_share_by_insurer(_valid(spark, data_dir), silver.patient_history_job(spark, data_dir, columns=("gender",)), plans)
+    return patient_share_by_insurer(_valid(spark, data_dir, "patient_id", "claim_date"), silver.patient_history_job(spark, data_dir, columns=("gender",)), plans)
 
 
 def approx_distinct_patients_by_hospital_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +413,7 @@ def approx_distinct_patients_by_hospital_job(spark: SparkSession, data_dir: str)
 
 
 def claim_amount_quantiles_by_hospital_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _valid(spark, data_dir).filter(F.col("hospital_id").isNotNull())
+    valid = _valid(spark, data_dir, "hospital_id").filter(F.col("hospital_id").isNotNull())
     q = approx.approx_quantiles_by(valid, ["hospital_id"], "claim_amount", [0.5, 0.9, 0.99], names=["p50", "p90", "p99"])
     return q.select("hospital_id", F.col("_n").alias("claims"), "p50", "p90", "p99")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.marts import count_equal, rounded_avg, top_n
 from carelake.plans import silver
+from carelake.sources.lake import Lake
 from carelake.sources.tables import read_source
 
 HOSPITAL_GROUP = ("hospital_id", "hospital_name", "city", "state", "hospital_type", "bed_capacity", "established_year")
@@ -78,6 +79,11 @@ def provider_analytics(providers: DataFrame, hospitals: DataFrame, specialties:
     )
 
 
+def by_staffing(summary: DataFrame) -> DataFrame:
+    """Hospital groups with the most providers first, then by the group columns."""
+    return summary.orderBy(F.desc("total_providers"), *[F.asc_nulls_last(c) for c in HOSPITAL_GROUP])
+
+
 def hospital_summary(providers: DataFrame, hospitals: DataFrame, specialties: DataFrame) -> DataFrame:
     """Providers, mean experience and departments per hospital.
 
@@ -92,7 +98,7 @@ def hospital_summary(providers: DataFrame, hospitals: DataFrame, specialties: Da
         rounded_avg(F.col("p.years_experience")).alias("avg_years_experience"),
         F.count_distinct(F.col("p.specialty_id")).alias("total_departments"),
     )
-    return summary.orderBy(F.desc("total_providers"), *[F.asc_nulls_last(c) for c in HOSPITAL_GROUP])
+    return by_staffing(summary)
 
 
 def insurance_summary(patients: DataFrame, plans: DataFrame, current_only: bool = False) -> DataFrame:
@@ -209,34 +215,42 @@ def _mart_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.patient_history_job(spark, data_dir, columns=MART_PATIENT_COLUMNS)
 
 
+def _stored_mart(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` written as gold ``table`` of a new lake, registered by name and read back."""
+    lake = Lake.in_scratch(spark, "gold")
+    lake.overwrite(rows, "gold", table)
+    return lake.read("gold", table)
+
+
 def patient_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, plans = _silver_inputs(spark, data_dir)
-    return patient_analytics(_mart_patients(spark, data_dir), plans)
+    return _stored_mart(spark, patient_analytics(_mart_patients(spark, data_dir), plans), "patient_analytics")
 
 
 def patient_analytics_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, plans = _silver_inputs(spark, data_dir)
-    return patient_analytics(_mart_patients(spark, data_dir), plans, current_only=True)
+    return _stored_mart(spark, patient_analytics(_mart_patients(spark, data_dir), plans, current_only=True), "patient_analytics_current")
 
 
 def provider_analytics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     hospitals, specialties, _ = _silver_inputs(spark, data_dir)
-    return provider_analytics(silver.current_providers_job(spark, data_dir), hospitals, specialties)
+    return _stored_mart(spark, provider_analytics(silver.current_providers_job(spark, data_dir), hospitals, specialties), "provider_analytics")
 
 
 def hospital_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     hospitals, specialties, _ = _silver_inputs(spark, data_dir)
-    return hospital_summary(silver.current_providers_job(spark, data_dir), hospitals, specialties)
+    summary = hospital_summary(silver.current_providers_job(spark, data_dir), hospitals, specialties)
+    return by_staffing(_stored_mart(spark, summary, "hospital_summary"))
 
 
 def insurance_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, plans = _silver_inputs(spark, data_dir)
-    return insurance_summary(_mart_patients(spark, data_dir), plans)
+    return _stored_mart(spark, insurance_summary(_mart_patients(spark, data_dir), plans), "insurance_summary")
 
 
 def insurance_summary_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, plans = _silver_inputs(spark, data_dir)
-    return insurance_summary(_mart_patients(spark, data_dir), plans, current_only=True)
+    return _stored_mart(spark, insurance_summary(_mart_patients(spark, data_dir), plans, current_only=True), "insurance_summary_current")
 
 
 def insurance_summary_by_plan_id_job(spark: SparkSession, data_dir: str) -> DataFrame:

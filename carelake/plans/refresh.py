@@ -9,14 +9,17 @@ deliveries are pending) and a rerun with nothing new changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.batches import batches_since
+from carelake.operators.batches import batches_since, wall_clock
+from carelake.operators.dedup import distinct_rows
+from carelake.operators.scd import scd1_merge
 from carelake.plans import claims as claim_plans
 from carelake.plans import silver
-from carelake.sources.lake import Lake
+from carelake.sources.lake import Lake, stored
 from carelake.sources.tables import read_source
 
 DELIVERY = "arrived_at"
@@ -38,56 +41,41 @@ def _pending(lake: Lake, bronze: DataFrame, log_table: str) -> DataFrame:
     return batches_since(bronze, DELIVERY, mark).drop("ingestion_time")
 
 
-def refresh_patients(lake: Lake, bronze: DataFrame, table: str = "patients", null_safe: bool = False) -> DataFrame:
-    """Merge every patient delivery not merged yet into silver ``table`` (Type 2)."""
+def _merge_pending(lake: Lake, bronze: DataFrame, table: str, merge: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+    """Store ``merge(pending deliveries, current table)`` and the longer delivery log as one step; returns the table."""
     log_table = f"{table}_deliveries"
-    pending = _pending(lake, bronze, log_table).persist()
-    try:
-        if not pending.isEmpty():
-            current = lake.read_if_exists("silver", table)
-            done = lake.read_if_exists("silver", log_table)
-            received = _delivery_log(pending)
-            log = received if done is None else done.unionByName(received)
-            history = silver.patient_history(pending, current, null_safe=null_safe)
-            lake.overwrite_together("silver", {table: history, log_table: log})
-    finally:
-        pending.unpersist()
+    pending = _pending(lake, bronze, log_table)
+    current = lake.read_if_exists("silver", table)
+    if current is None or not pending.isEmpty():
+        done = lake.read_if_exists("silver", log_table)
+        received = _delivery_log(pending)
+        log = received if done is None else done.unionByName(received)
+        lake.overwrite_together("silver", {table: merge(pending, current), log_table: log})
     return lake.read("silver", table)
 
 
+def refresh_patients(lake: Lake, bronze: DataFrame, table: str = "patients", null_safe: bool = False) -> DataFrame:
+    """Merge every patient delivery not merged yet into silver ``table`` (Type 2)."""
+    return _merge_pending(lake, bronze, table, lambda new, current: silver.patient_history(new, current, null_safe=null_safe))
+
+
 def refresh_providers(lake: Lake, bronze: DataFrame, table: str = "providers") -> DataFrame:
     """Merge every provider delivery not merged yet into silver ``table`` (Type 1)."""
-    log_table = f"{table}_deliveries"
-    pending = _pending(lake, bronze, log_table).persist()
-    try:
-        if not pending.isEmpty():
-            current = lake.read_if_exists("silver", table)
-            done = lake.read_if_exists("silver", log_table)
-            received = _delivery_log(pending)
-            log = received if done is None else done.unionByName(received)
-            lake.overwrite_together("silver", {table: silver.current_providers(pending, current), log_table: log})
-    finally:
-        pending.unpersist()
-    return lake.read("silver", table)
+    return _merge_pending(lake, bronze, table, silver.current_providers)
+
+
+def refresh_provider_history(lake: Lake, bronze: DataFrame, table: str = "provider_history") -> DataFrame:
+    """Merge every provider delivery not merged yet into silver ``table`` (Type 2 on hospital and specialty)."""
+    return _merge_pending(lake, bronze, table, silver.provider_history)
 
 
 def refresh_claims_current(lake: Lake, bronze: DataFrame, table: str = "claims_current") -> DataFrame:
     """Merge every claim delivery not merged yet into silver ``table``: one current row per claim (Type 1)."""
-    from carelake.operators.scd import scd1_merge
 
-    log_table = f"{table}_deliveries"
-    pending = _pending(lake, bronze, log_table).persist()
-    try:
-        if not pending.isEmpty():
-            current = lake.read_if_exists("silver", table)
-            done = lake.read_if_exists("silver", log_table)
-            received = _delivery_log(pending)
-            log = received if done is None else done.unionByName(received)
-            merged = scd1_merge(current, pending, [claim_plans.CLAIM_KEY], DELIVERY).select(*claim_plans.CLAIM_COLUMNS)
-            lake.overwrite_together("silver", {table: merged, log_table: log})
-    finally:
-        pending.unpersist()
-    return lake.read("silver", table)
+    def merge(new: DataFrame, current: DataFrame | None) -> DataFrame:
+        return scd1_merge(current, new, [claim_plans.CLAIM_KEY], DELIVERY).select(*claim_plans.CLAIM_COLUMNS)
+
+    return _merge_pending(lake, bronze, table, merge)
 
 
 def refresh_master(lake: Lake, bronze_table: str, now: dt.datetime | None = None) -> DataFrame:
@@ -99,7 +87,8 @@ def refresh_master(lake: Lake, bronze_table: str, now: dt.datetime | None = None
 
 def refresh_claims(lake: Lake, bronze: DataFrame, now: dt.datetime | None = None) -> DataFrame:
     """Replace silver claims (valid distinct rows) and the claim quarantine, together."""
-    valid, rejected = claim_plans.curate_claims(bronze.drop("ingestion_time"), now)
+    rows = stored(distinct_rows(bronze.drop("ingestion_time")), "claims")
+    valid, rejected = claim_plans.curate_claims(rows, now, distinct=False)
     lake.overwrite_together("silver", {"claims": valid, "claims_quarantine": rejected})
     return lake.read("silver", "claims")
 
@@ -124,6 +113,11 @@ def silver_providers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "provider_feed", refresh_providers)
 
 
+def provider_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each provider by hospital and specialty, for staffing at any point in time."""
+    return _stored(spark, data_dir, "provider_feed", refresh_provider_history)
+
+
 def claims_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "claim_feed", refresh_claims_current)
 
@@ -162,7 +156,7 @@ def patient_history_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.in_scratch(spark, "replay")
     deliveries = [r[0] for r in feed.select(DELIVERY).distinct().orderBy(DELIVERY).collect()]
     for arrived in deliveries:
-        refresh_patients(lake, feed.filter(F.col(DELIVERY) <= F.lit(arrived)))
+        refresh_patients(lake, feed.filter(F.col(DELIVERY) <= wall_clock(arrived)))
     incremental = lake.read("silver", "patients")
 
     fresh = spark.newSession()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import age_years, full_name, normalize_email, proper_case, standardize_gender
@@ -178,6 +178,31 @@ def current_providers(feed: DataFrame, current: DataFrame | None = None) -> Data
     return scd1_merge(current, prepare_provider_rows(feed), [PROVIDER_KEY], DELIVERY).select(*PROVIDER_COLUMNS)
 
 
+def provider_history(feed: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """The provider dimension with history after merging every delivery in ``feed`` into ``current``.
+
+    A move to another hospital or specialty, to or from NULL included, closes
+    the active version and opens a new one; other changes do not.
+    """
+    rows = prepare_provider_rows(feed).withColumn("start_date", F.to_date(F.col(DELIVERY)))
+    merged = scd2_merge(current, rows, [PROVIDER_KEY], ("hospital_id", "specialty_id"), DELIVERY, null_safe=True)
+    return merged.select(*PROVIDER_COLUMNS, "start_date", "end_date", "is_active")
+
+
+def patient_version_audit(history: DataFrame) -> DataFrame:
+    """Each patient version with the one it closed, and phone and plan before and after."""
+    versions = Window.partitionBy(PATIENT_KEY).orderBy(DELIVERY)
+    return history.select(
+        DELIVERY,
+        PATIENT_KEY,
+        F.lag(DELIVERY).over(versions).alias("closed_version"),
+        F.lag("phone").over(versions).alias("phone_before"),
+        F.col("phone").alias("phone_after"),
+        F.lag("insurance_plan_id").over(versions).alias("insurance_plan_id_before"),
+        F.col("insurance_plan_id").alias("insurance_plan_id_after"),
+    )
+
+
 def provider_change_audit(feed: DataFrame) -> DataFrame:
     """Per delivery: providers inserted, updated (any cleaned value changed) or left unchanged.
 
@@ -185,8 +210,6 @@ def provider_change_audit(feed: DataFrame) -> DataFrame:
     delivery, so one window over each provider's deliveries (at most one
     row per delivery) yields the whole audit in one pass.
     """
-    from pyspark.sql import Window
-
     from carelake.operators.dedup import unique_per_key
 
     received = feed.groupBy(DELIVERY).agg(F.count(F.lit(1)).alias("received"))
@@ -227,6 +250,11 @@ def patient_history_job(spark: SparkSession, data_dir: str, columns: tuple[str,
     return patient_history(read_source(spark, data_dir, "patient_feed"), columns=columns)
 
 
+def patient_version_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run changed in the patient history, to audit phone and plan changes."""
+    return patient_version_audit(patient_history_job(spark, data_dir, columns=()))
+
+
 def patient_history_null_safe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``patient_history_job``, but a change to or from NULL also opens a version."""
     return patient_history(read_source(spark, data_dir, "patient_feed"), null_safe=True)

@@ -108,21 +108,33 @@ class Lake:
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> str:
         """Replace a table's rows with ``df``: write a new version, then repoint the name."""
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        location = f"{self.path(layer, table)}/v{stamp}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(location)
-        self.register(layer, table, location)
-        return location
+        return self.overwrite_together(layer, {table: df})[table]
+
+    def overwrite_together(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+        """Replace several tables of one layer as one step; returns where their new versions lie.
 
-    def overwrite_together(self, layer: str, tables: dict[str, DataFrame]) -> None:
-        """Replace several tables of one layer, repointing them only after every write succeeded."""
+        All versions share a name, and a commit file of that name is written
+        once every table is complete.  Versions without it are never read, so
+        a run that dies in between leaves all tables as they were.  Columns
+        that differ from those of the stored table are rejected before writing.
+        """
+        for table, df in tables.items():
+            stored_table = self.read_if_exists(layer, table)
+            if stored_table is not None and df.dtypes != stored_table.dtypes:
+                raise ValueError(f"{self.name(layer, table)} has columns {stored_table.dtypes}, not {df.dtypes}")
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        locations = {}
+        version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
+        locations = {table: f"{self.path(layer, table)}/{version}" for table in tables}
         for table, df in tables.items():
-            locations[table] = f"{self.path(layer, table)}/v{stamp}-{uuid.uuid4().hex[:8]}"
             df.write.mode("errorifexists").parquet(locations[table])
+        fs, commit = _fs(self.spark, self._commit_path(layer, version))
+        fs.create(commit).close()
         for table, location in locations.items():
             self.register(layer, table, location)
+        return locations
+
+    def _commit_path(self, layer: str, version: str) -> str:
+        return f"{self.root}/{layer}/_commits/{version}"
 
     def register(self, layer: str, table: str, location: str, options: dict[str, str] | None = None) -> None:
         """Point ``<prefix>_<layer>.<table>`` at ``location`` (an existing Parquet folder)."""
@@ -151,9 +163,8 @@ class Lake:
             return True
         versions = [v for v in list_dirs(self.spark, self.path(layer, table)) if v.startswith("v")]
         for version in reversed(versions):
-            location = f"{self.path(layer, table)}/{version}"
-            if path_exists(self.spark, f"{location}/_SUCCESS"):
-                self.register(layer, table, location)
+            if path_exists(self.spark, self._commit_path(layer, version)):
+                self.register(layer, table, f"{self.path(layer, table)}/{version}")
                 return True
         return False
 

@@ -128,3 +128,16 @@ def test_every_patient_has_one_active_version_and_versions_abut(spark):
         assert sum(v.is_active == "Y" for v in versions) == 1
         for a, b in zip(versions, versions[1:]):
             assert a.end_date == b.start_date
+
+
+def test_type2_rows_without_a_key_are_each_inserted(spark):
+    day = "start_date date, at timestamp_ntz"
+    rows = spark.createDataFrame(
+        [(None, "a", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1)), (None, "b", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1)), (1, "c", dt.date(2024, 1, 1), dt.datetime(2024, 1, 1))],
+        f"id int, phone string, {day}",
+    )
+    merged = scd2_merge(None, rows, ["id"], ("phone",), "at")
+    again = scd2_merge(merged, rows, ["id"], ("phone",), "at")
+    assert sorted(r.phone for r in merged.collect()) == ["a", "b", "c"]
+    assert sorted(r.phone for r in again.collect()) == ["a", "a", "b", "b", "c"]
+    assert all(r.is_active == "Y" and r.end_date is None for r in again.collect())

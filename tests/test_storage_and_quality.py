@@ -109,7 +109,7 @@ def test_sql_over_named_frames_and_sensitive_columns(spark):
 
 
 def test_patient_mart_reads_no_contact_columns(spark):
-    from carelake.plans import gold
+    from carelake.plans import gold, silver
     from tests.conftest import data_dir
 
     import contextlib
@@ -117,6 +117,78 @@ def test_patient_mart_reads_no_contact_columns(spark):
 
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        gold.patient_analytics_job(spark, data_dir("sf0.001")).explain()
+        patients = silver.patient_history_job(spark, data_dir("sf0.001"), columns=gold.MART_PATIENT_COLUMNS)
+        plans = silver.silver_insurance_plan_rows(spark, data_dir("sf0.001"))
+        gold.patient_analytics(patients, plans).explain()
     scans = [line for line in out.getvalue().splitlines() if "ReadSchema" in line and "patient_id" in line]
     assert scans and all("email" not in s and "address" not in s for s in scans)
+
+
+def test_a_write_that_dies_between_tables_changes_none(spark):
+    lake = Lake.in_scratch(spark, "crash")
+    one = spark.createDataFrame([(1,)], "id int")
+    lake.overwrite_together("silver", {"history": one, "log": one})
+    broken = one.select(F.raise_error(F.lit("stop")).cast("int").alias("id"))
+    with pytest.raises(Exception):
+        lake.overwrite_together("silver", {"history": one.union(one), "log": broken})
+    later = Lake(spark, lake.root, prefix=f"{lake.prefix}_later")
+    assert later.read_if_exists("silver", "history").count() == 1
+    assert later.read_if_exists("silver", "log").count() == 1
+
+
+def test_changed_columns_are_rejected_before_writing(spark):
+    lake = Lake.in_scratch(spark, "columns")
+    lake.overwrite(spark.createDataFrame([(1,)], "id int"), "silver", "t")
+    with pytest.raises(ValueError):
+        lake.overwrite(spark.createDataFrame([("a",)], "id string"), "silver", "t")
+    assert lake.read("silver", "t").dtypes == [("id", "int")]
+
+
+def test_marks_mean_the_same_in_every_session_time_zone(spark):
+    from carelake.operators.batches import batches_since
+
+    mark = dt.datetime(2024, 5, 1, 3, 0)
+    rows = spark.sql("SELECT * FROM VALUES (timestamp_ntz'2024-05-01 03:00:00'), (timestamp_ntz'2024-05-01 03:00:01') AS t(at)")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert batches_since(rows, "at", mark).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_refresh_in_a_new_process_merges_nothing_twice(spark):
+    from carelake.plans import refresh
+    from carelake.sources.tables import read_source
+    from tests.conftest import data_dir
+
+    feed = read_source(spark, data_dir("sf0.001"), "provider_feed")
+    first_half = feed.filter("arrived_at < timestamp_ntz'2024-07-01'")
+    lake = Lake.in_scratch(spark, "rerun")
+    for table, merge in (("providers", refresh.refresh_providers), ("provider_history", refresh.refresh_provider_history)):
+        merge(lake, first_half)
+        whole = sorted(map(tuple, merge(lake, feed).collect()), key=repr)
+        later = Lake(spark, lake.root, prefix=f"{lake.prefix}_{table}")
+        assert sorted(map(tuple, merge(later, feed).collect()), key=repr) == whole
+        at_once = merge(Lake.in_scratch(spark, "once"), feed)
+        assert sorted(map(tuple, at_once.collect()), key=repr) == whole
+
+
+@pytest.mark.parametrize("broken", ["phone missing", "phone of another type"])
+def test_one_bad_file_among_good_ones_stops_a_feed(spark, broken):
+    from carelake.sources.feeds import PATIENT_FEED_SCHEMA
+    from carelake.sources.lake import new_work_dir, path_exists
+    from carelake.streaming.ingest import bronze_data_dir, ingest_feed
+    from tests.conftest import data_dir
+
+    good = spark.read.parquet(f"{data_dir('sf0.001')}/patient_feed.parquet").limit(5).coalesce(1)
+    landing = new_work_dir(spark, "mixed")
+    good.write.parquet(landing)
+    # A broken delivery made up for the test.
+    bad = good.drop("phone") if broken == "phone missing" else good.withColumn("phone", F.lit(5))
+    bad.write.mode("append").parquet(landing)
+    lake = Lake.in_scratch(spark, "mixed")
+    with pytest.raises(Exception):
+        ingest_feed(spark, landing, lake, "patient_feed", f"{lake.root}/_checkpoint", PATIENT_FEED_SCHEMA)
+    assert not path_exists(spark, bronze_data_dir(lake, "patient_feed"))
