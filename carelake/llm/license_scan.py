@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.llm.workers import send_library
 from carelake.sources.tables import read_source
 
 GRAM_WORDS = 3
@@ -125,6 +126,7 @@ def find_notices(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES,
 
 def license_notices(text: Column, templates: tuple[tuple[str, str], ...] = TEMPLATES, coverage: float = COVERAGE) -> Column:
     """:func:`find_notices` of a text column as an array of structs; null counts as empty."""
+    send_library()
 
     @F.pandas_udf("array<struct<license string, coverage double, start int, end int>>")
     def scan(texts: pd.Series) -> pd.Series:

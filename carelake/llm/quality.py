@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from carelake.llm.labelled import held_out, training_texts
+from carelake.llm.workers import send_library
 from carelake.sources.tables import read_source
 
 MAX_TRAINING_ROWS = 6_000
@@ -85,9 +86,14 @@ def fit(terms: np.ndarray, labels: np.ndarray) -> NeighbourModel:
     return model._replace(vectors=model.project(terms)) if len(terms) else model
 
 
-@F.pandas_udf(ArrayType(FloatType()))
-def _terms(texts: pd.Series) -> pd.Series:
-    return pd.Series([describe(t) for t in texts])
+def _terms(text: str) -> Column:
+    send_library()
+
+    @F.pandas_udf(ArrayType(FloatType()))
+    def described(texts: pd.Series) -> pd.Series:
+        return pd.Series([describe(t) for t in texts])
+
+    return described(text)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> NeighbourModel:
@@ -99,6 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS)
 
 def quality_score(spark: SparkSession, text: Column, model: NeighbourModel) -> Column:
     """Score from 0 to 1 of a text column, higher for better text; null counts as empty."""
+    send_library()
     shared = spark.sparkContext.broadcast(tuple(model))
 
     @F.pandas_udf(DoubleType())

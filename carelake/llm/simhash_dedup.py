@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from carelake.llm.joins import small_side
+from carelake.llm.workers import send_library
 from carelake.operators.components import component_labels
 from carelake.sources.lake import stored
 from carelake.sources.tables import read_source
@@ -61,6 +62,7 @@ def simhash(text: str, shingle_words: int) -> int:
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
     """:func:`simhash` of a text column as a long; null counts as empty."""
+    send_library()
 
     @F.pandas_udf(LongType())
     def hashed(texts: pd.Series) -> pd.Series:
@@ -129,6 +131,7 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     """All pairs (a, b), a < b, of distinct ``fingerprint`` values at most ``max_distance`` bits apart."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys guarantee distances from 0 to {MAX_DISTANCE}")
+    send_library()
     a = _keyed(prints, 0).withColumnRenamed("fingerprint", "a")
     b = _keyed(prints, 1).withColumnRenamed("fingerprint", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from carelake.llm.workers import send_library
 from carelake.sources.tables import read_source
 
 END = 256  # added to a piece's last byte
@@ -211,6 +212,7 @@ def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     The file's contents travel to the executors as a broadcast variable; their
     size is that of a vocabulary and does not depend on the data.
     """
+    send_library()
     with open(vocabulary, encoding="utf-8") as source:
         spec = spark.sparkContext.broadcast(source.read())
 

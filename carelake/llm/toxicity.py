@@ -1,6 +1,6 @@
 """Toxicity of texts by a classifier that does not react to which group is named.
 
-The classifier is a logistic regression on the presence of words.  For every
+The classifier is a logistic regression on the presence of words and stems.  For every
 labelled text that names a group of people, the name is swapped for others of
 its kind and for a neutral word, and fitting penalises the squared change of
 the score.  Words such as the names of religions then carry no weight of their
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
 from carelake.llm.labelled import held_out, training_texts
+from carelake.llm.workers import send_library
 from carelake.sources.lake import stored
 from carelake.sources.tables import read_source
 
 MAX_TRAINING_ROWS = 12_000
 MAX_TERMS = 256
-RIDGE = 0.1
+MIN_ASSOCIATION = 60.0  # chi-squared of a term with the label; lower values let in words of a few texts and their copies
+RIDGE = 0.01
 SWAP_PENALTY = 10.0
 NEWTON_STEPS = 12
 NEUTRAL = "people"
@@ -40,11 +42,14 @@ IDENTITY_TERMS = (
     ("old", "young", "disabled", "deaf", "blind"),
 )
 
+STEM_LETTERS = 5
 WORDS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str) -> set[str]:
-    return set(WORDS.findall(text.lower()))
+    """Lower-case words of a text, and with a hyphen the stems of the longer ones, which inflected abuse shares."""
+    words = set(WORDS.findall(text.lower()))
+    return words | {f"{w[:STEM_LETTERS]}-" for w in words if len(w) > STEM_LETTERS}
 
 
 def swaps(words: set[str]) -> list[tuple[str, str]]:
@@ -85,16 +90,21 @@ def fit(texts: list[set[str]], labels: np.ndarray, terms: list[str]) -> tuple[np
     return weights[:-1], float(weights[-1])
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def _words(texts: pd.Series) -> pd.Series:
-    return pd.Series([sorted(words_of(t)) for t in texts])
+def _words(text: str) -> Column:
+    send_library()
+
+    @F.pandas_udf(ArrayType(StringType()))
+    def split(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(words_of(t)) for t in texts])
+
+    return split(text)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_terms: int = MAX_TERMS) -> tuple[dict[str, float], float]:
     """Weights of terms and the intercept, from at most ``max_rows`` labelled rows outside the held-out fold.
 
-    Terms are the ``max_terms`` words whose presence says most about the
-    label by a chi-squared statistic, and the names of groups.  Spark counts
+    Terms are the words whose presence says most about the label by a
+    chi-squared statistic, ``max_terms`` at most, and the names of groups.  Spark counts
     them; only the terms that a text holds reach the driver.
     """
     rows = stored(training_texts(docs, labels, "toxic", max_rows).select(_words("text").alias("words"), "label"), "toxic-training")
@@ -104,12 +114,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
     names = [name for kind in IDENTITY_TERMS for name in kind] + [NEUTRAL]
     n, hits = F.col("n").cast("double"), F.col("hits").cast("double")
     surplus = hits - n * toxic / size
+    association = size**3 / (toxic * (size - toxic)) * surplus * surplus / (n * (size - n))
     chosen = (
         rows.select(F.explode("words").alias("word"), "label")
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
-        .filter((n > 1) & (n < size))
-        .orderBy((surplus * surplus / (n * (size - n))).desc(), "word")
+        .filter((n > 1) & (n < size) & (association >= MIN_ASSOCIATION))
+        .orderBy(association.desc(), "word")
         .limit(max_terms)
     )
     terms = sorted({r.word for r in chosen.collect()} | set(names))
@@ -120,6 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
 
 def toxicity_score(text: Column, weights: dict[str, float], intercept: float) -> Column:
     """Chance from 0 to 1 that a text is toxic; null counts as empty."""
+    send_library()
 
     @F.pandas_udf(DoubleType())
     def score(texts: pd.Series) -> pd.Series:
