@@ -27,6 +27,7 @@ MAX_TERMS = 256
 MIN_ASSOCIATION = 60.0  # chi-squared of a term with the label; lower values let in words of a few texts and their copies
 RIDGE = 0.01
 SWAP_PENALTY = 10.0
+MISS_COST = 3.0  # how many false alarms a missed toxic text weighs as much as
 NEWTON_STEPS = 12
 NEUTRAL = "people"
 
@@ -42,14 +43,14 @@ IDENTITY_TERMS = (
     ("old", "young", "disabled", "deaf", "blind"),
 )
 
-STEM_LETTERS = 5
+STEM_LETTERS = (4, 5, 6, 7, 8)
 WORDS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str) -> set[str]:
-    """Lower-case words of a text, and with a hyphen the stems of the longer ones, which inflected abuse shares."""
+    """Lower-case words of a text, and with a hyphen their possible stems, which inflected abuse shares."""
     words = set(WORDS.findall(text.lower()))
-    return words | {f"{w[:STEM_LETTERS]}-" for w in words if len(w) > STEM_LETTERS}
+    return words.union(*({f"{w[:n]}-" for w in words if len(w) > n} for n in STEM_LETTERS))
 
 
 def swaps(words: set[str]) -> list[tuple[str, str]]:
@@ -79,10 +80,11 @@ def fit(texts: list[set[str]], labels: np.ndarray, terms: list[str]) -> tuple[np
             at = np.flatnonzero(change)
             penalty[np.ix_(at, at)] += SWAP_PENALTY / len(pairs) * np.outer(change[at], change[at])
     weights = np.zeros(len(terms) + 1)
+    cost = np.where(labels == 1, MISS_COST, 1.0)
     for _ in range(NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-np.clip(present @ weights, -30, 30)))
-        slope = present.T @ (chance - labels) + penalty @ weights
-        curve = (present * (chance * (1 - chance))[:, None]).T @ present + penalty
+        slope = present.T @ (cost * (chance - labels)) + penalty @ weights
+        curve = (present * (cost * chance * (1 - chance))[:, None]).T @ present + penalty
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
