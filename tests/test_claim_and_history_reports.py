@@ -85,3 +85,17 @@ def test_provider_history_follows_moves_and_agrees_with_current_providers(spark)
         for before, after in zip(versions, versions[1:]):
             assert before.end_date == after.start_date
             assert (before.hospital_id, before.specialty_id) != (after.hospital_id, after.specialty_id)
+
+
+def test_late_claims_meet_the_watermark_of_every_earlier_delivery(spark):
+    from carelake.sources.feeds import CLAIM_FEED_SCHEMA
+    from carelake.sources.lake import new_work_dir
+    from carelake.streaming.claims import daily_totals, daily_totals_stream
+
+    landing, work = new_work_dir(spark, "late"), new_work_dir(spark, "late-totals")
+    days = [(1, 1), (2, 20), (3, 2)]  # made-up claims: the third was submitted long before the second
+    for number, day in days:
+        row = (number, 1, 1, 1, SERVICE, dt.datetime(2024, 5, day, 12), "X", "10.00", "1.00", "Paid", "f", MAY_20 + dt.timedelta(days=number))
+        spark.createDataFrame([row], CLAIM_FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    daily_totals_stream(spark, landing, f"{work}/checkpoint", f"{work}/out", CLAIM_FEED_SCHEMA)
+    assert sorted(r.window_start.day for r in daily_totals(spark, f"{work}/out").collect()) == [1, 20]
