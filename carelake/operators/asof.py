@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.sources.lake import stored
+
 
 def join_version_in_force(
     facts: DataFrame,
@@ -20,11 +22,13 @@ def join_version_in_force(
     Versions cover ``[start, end)``; an open end means still valid.  The join
     is an equi-join on ``key`` with the interval as an extra condition, so
     Spark hashes or sorts on the key alone and a key's candidates are only
-    its own versions.  Returns ``facts`` aliased ``f`` joined with
+    its own versions.  ``versions`` are stored first: both sides are then
+    plain shuffles, which adaptive execution splits where one key, or NULL,
+    has very many facts.  Returns ``facts`` aliased ``f`` joined with
     ``versions`` aliased ``v``; facts without a version are kept.
     """
     f = facts.alias("f")
-    v = versions.alias("v")
+    v = stored(versions, "versions").alias("v")
     in_force = (
         (F.col(f"f.{key}") == F.col(f"v.{key}"))
         & (F.col(f"v.{start_col}") <= F.col(f"f.{date_col}"))

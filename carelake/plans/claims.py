@@ -427,8 +427,6 @@ def approx_heavy_providers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy.select("provider_id", "est_rows", "share")
 
 
-
-
 # Reference SQL (DuckDB, raw tables as views under their own names) ---------------------------------
 
 # Current valid claims: latest row per claim, amounts parsed, rules applied, status mapped.
@@ -536,3 +534,48 @@ SELECT claim_id, submitted_at, arrived_at AS first_arrival,
        CAST(CAST(arrived_at AS DATE) - CAST(submitted_at AS DATE) AS INTEGER) AS delay_days
 FROM first WHERE CAST(arrived_at AS DATE) - CAST(submitted_at AS DATE) >= 2
 """
+
+CLAIMS_CURRENT_STATE_SQL = "SELECT DISTINCT * FROM claim_feed SEMI JOIN (SELECT claim_id, max(arrived_at) AS arrived_at FROM claim_feed GROUP BY claim_id) USING (claim_id, arrived_at)"
+
+CLAIMS_BY_PROVIDER_HOSPITAL_MONTH_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT provider_id, hospital_id, CAST(date_trunc('month', claim_date) AS DATE) AS month, count(*) AS claims, sum(amt) AS billed, sum(appr) AS approved
+FROM valid GROUP BY ALL
+"""
+
+SUSPECTED_DOUBLE_BILLING_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT patient_id, provider_id, claim_date, count(*) AS claims, list(claim_id ORDER BY claim_id) AS claim_ids, sum(amt) AS billed,
+       sum(amt) - max(amt) AS at_risk
+FROM valid WHERE patient_id IS NOT NULL AND provider_id IS NOT NULL AND claim_date IS NOT NULL
+GROUP BY patient_id, provider_id, claim_date HAVING count(*) > 1
+"""
+
+# Over the silver tables as views besides the raw tables.
+CLAIMS_ENRICHED_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT claim_id, claim_date, amt, appr, amt - appr AS patient_share, status, full_name, hospital_name, specialty_name
+FROM valid c LEFT JOIN silver_providers p ON p.provider_id = c.provider_id
+LEFT JOIN silver_hospital h ON h.hospital_id = c.hospital_id LEFT JOIN silver_specialty s ON s.specialty_id = p.specialty_id
+"""
+
+_IN_FORCE_SQL = "p.patient_id = c.patient_id AND p.start_date <= claim_date AND (p.end_date IS NULL OR p.end_date > claim_date)"
+
+CLAIMS_WITH_PATIENT_VERSION_SQL = f"""
+SELECT claim_id, c.patient_id, claim_date, claim_amount, insurance_plan_id, gender, start_date
+FROM ({CLAIMS_CURRENT_STATE_SQL}) c LEFT JOIN silver_patients p ON {_IN_FORCE_SQL}
+"""
+
+INSURANCE_PLAN_CLAIM_KPIS_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT insurance_plan_id, count(*) AS claims, count(DISTINCT c.patient_id) AS patients, sum(amt) AS billed, sum(appr) AS approved
+FROM valid c LEFT JOIN silver_patients p ON {_IN_FORCE_SQL} GROUP BY insurance_plan_id
+"""
+
+PATIENT_SHARE_BY_INSURER_SQL = f"""
+WITH valid AS ({CURRENT_VALID_CLAIMS_SQL})
+SELECT insurance_provider, count(*) AS claims, sum(amt - appr) AS patient_share,
+       CAST((200 * sum(CAST(100 * (amt - appr) AS BIGINT)) // 100 + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_patient_share
+FROM valid c LEFT JOIN silver_patients p ON {_IN_FORCE_SQL} LEFT JOIN silver_insurance_plan USING (insurance_plan_id)
+GROUP BY insurance_provider
+"""

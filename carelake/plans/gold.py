@@ -327,3 +327,65 @@ WITH p AS ({CURRENT_PROVIDERS_SQL})
 SELECT hospital_id, specialty_id, count(*) AS providers, {_rounded_avg_sql("years_experience")} AS avg_years_experience
 FROM p GROUP BY ALL
 """
+
+# Over the silver tables as views (silver_patients, silver_providers and the cleaned masters) ---------
+
+PATIENT_ANALYTICS_SQL = """
+SELECT patient_id, full_name, gender, dob, age, insurance_provider, plan_name, registration_date
+FROM silver_patients LEFT JOIN silver_insurance_plan USING (insurance_plan_id)
+"""
+
+PATIENT_ANALYTICS_CURRENT_SQL = f"{PATIENT_ANALYTICS_SQL} WHERE is_active = 'Y'"
+
+PROVIDER_ANALYTICS_SQL = """
+SELECT provider_id, full_name, gender, qualification, years_experience, hospital_name, city, state, specialty_name, consultation_fee
+FROM silver_providers LEFT JOIN silver_hospital USING (hospital_id) LEFT JOIN silver_specialty USING (specialty_id)
+"""
+
+_PATIENT_KPIS_SQL = f"""count(patient_id) AS total_patients, {_rounded_avg_sql("age")} AS avg_age,
+       count_if(gender = 'Male') AS male_patients, count_if(gender = 'Female') AS female_patients"""
+
+INSURANCE_SUMMARY_SQL = f"""
+SELECT insurance_provider, plan_name, {_PATIENT_KPIS_SQL}
+FROM silver_patients LEFT JOIN silver_insurance_plan USING (insurance_plan_id) GROUP BY insurance_provider, plan_name
+"""
+
+INSURANCE_SUMMARY_CURRENT_SQL = f"""
+SELECT insurance_provider, plan_name, {_PATIENT_KPIS_SQL}
+FROM silver_patients LEFT JOIN silver_insurance_plan USING (insurance_plan_id) WHERE is_active = 'Y' GROUP BY insurance_provider, plan_name
+"""
+
+INSURANCE_SUMMARY_BY_PLAN_ID_SQL = f"SELECT insurance_plan_id, {_PATIENT_KPIS_SQL} FROM silver_patients GROUP BY insurance_plan_id"
+
+TOP_STAFFED_HOSPITALS_SQL = f"""
+WITH summary AS ({HOSPITAL_SUMMARY_SQL})
+SELECT row_number() OVER (ORDER BY total_providers DESC, hospital_id NULLS LAST, hospital_name NULLS LAST) AS rank,
+       hospital_id, hospital_name, total_providers, avg_years_experience, total_departments
+FROM summary ORDER BY rank LIMIT 10
+"""
+
+PATIENT_AGE_BANDS_SQL = """
+SELECT insurance_plan_id,
+       CASE WHEN age IS NULL THEN 'unknown' WHEN age < 0 THEN 'invalid' WHEN age < 18 THEN '0-17' WHEN age < 35 THEN '18-34'
+            WHEN age < 50 THEN '35-49' WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_band,
+       count(*) AS patients
+FROM silver_patients WHERE is_active = 'Y' GROUP BY ALL
+"""
+
+PATIENT_ACTIVE_SNAPSHOT_SQL = "SELECT * FROM silver_patients WHERE end_date IS NULL"
+
+PATIENT_AS_OF_DATE_SQL = f"""
+SELECT * FROM silver_patients WHERE start_date <= DATE '{AS_OF_DAY}' AND coalesce(end_date > DATE '{AS_OF_DAY}', true)
+"""
+
+PATIENT_HISTORY_LENGTHS_SQL = """
+SELECT versions, count(*) AS patients FROM (SELECT count(*) AS versions FROM silver_patients GROUP BY patient_id) GROUP BY versions
+"""
+
+PATIENT_PLAN_TRANSITIONS_SQL = """
+SELECT a.insurance_plan_id AS from_plan, b.insurance_plan_id AS to_plan, count(*) AS transitions, count(DISTINCT patient_id) AS patients
+FROM silver_patients a JOIN silver_patients b USING (patient_id)
+WHERE b.arrived_at = (SELECT min(arrived_at) FROM silver_patients c WHERE c.patient_id = a.patient_id AND c.arrived_at > a.arrived_at)
+  AND a.insurance_plan_id IS DISTINCT FROM b.insurance_plan_id
+GROUP BY from_plan, to_plan
+"""

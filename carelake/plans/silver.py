@@ -278,3 +278,24 @@ def patient_change_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_change_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return provider_change_audit(read_source(spark, data_dir, "provider_feed"))
+
+
+# Reference SQL (DuckDB, the raw feeds and silver_patients as views) ---------------------------------
+
+PATIENT_CHANGE_FEED_SQL = """
+WITH opened AS (
+    SELECT arrived_at, count_if(nth = 1) AS new_patients, count_if(nth > 1) AS reopened
+    FROM (SELECT arrived_at, row_number() OVER (PARTITION BY patient_id ORDER BY arrived_at) AS nth FROM silver_patients) GROUP BY arrived_at
+), received AS (
+    SELECT arrived_at, count(*) AS received, count(DISTINCT patient_id) AS patients FROM patient_feed GROUP BY arrived_at
+)
+SELECT arrived_at, received, patients, coalesce(new_patients, 0), coalesce(reopened, 0) AS closed, coalesce(reopened, 0) AS reopened,
+       patients - coalesce(new_patients + reopened, 0) AS ignored
+FROM received LEFT JOIN opened USING (arrived_at)
+"""
+
+PATIENT_VERSION_AUDIT_SQL = """
+SELECT b.arrived_at, b.patient_id, a.arrived_at AS closed_version, a.phone, b.phone, a.insurance_plan_id, b.insurance_plan_id
+FROM silver_patients b LEFT JOIN silver_patients a ON a.patient_id = b.patient_id AND a.arrived_at =
+    (SELECT max(arrived_at) FROM silver_patients c WHERE c.patient_id = b.patient_id AND c.arrived_at < b.arrived_at)
+"""

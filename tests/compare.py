@@ -10,8 +10,11 @@ import duckdb
 from carelake.sources.tables import FEED_TABLES, MASTER_TABLES
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+def duckdb_rows(data_dir: str, sql: str, **tables) -> list[tuple]:
+    """Rows of ``sql`` over the raw tables and any Arrow ``tables`` given by name."""
     con = duckdb.connect()
+    for name, rows in tables.items():
+        con.register(name, rows)
     for name in MASTER_TABLES + FEED_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con.execute(sql).fetchall()
