@@ -43,6 +43,16 @@ def shingle_hashes(text: Column, step: int = 1) -> Column:
     return F.coalesce(F.transform(F.array(words), hashes)[0], F.array().cast("array<bigint>"))
 
 
+def windows_at(text: Column, places: Column) -> Column:
+    """The windows of a text that start at ``places`` and span n shingles each; the text is hashed once for all."""
+
+    def cut(hashes: Column) -> Column:
+        window = lambda p: F.slice(hashes, p["start"] + 1, p["n"]).alias("window")
+        return F.transform(places, lambda p: F.struct(p["start"].alias("start"), p["n"].alias("n"), window(p)))
+
+    return F.transform(F.array(shingle_hashes(text)), cut)[0]
+
+
 def lookup_step(sizes: list[int], similarity: float) -> int:
     """How far apart shingles may be looked up without missing an item of one of ``sizes``.
 
@@ -110,8 +120,7 @@ def find_benchmark_passages(
     places = stored(windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("places")), "places")
     cut = stored(
         texts.join(small_side(places), "doc_id")
-        .select("doc_id", shingle_hashes(F.col("text")).alias("hashes"), F.explode("places").alias("place"))
-        .select("doc_id", "place.start", "place.n", F.slice("hashes", F.col("place.start") + 1, F.col("place.n")).alias("window"))
+        .select("doc_id", F.inline(windows_at(F.col("text"), F.col("places"))))
         .filter(F.size("window") > 0)
         .withColumn("print", simhash(F.col("window"))),
         "prints",
