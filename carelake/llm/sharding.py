@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake.sources.lake import stored
 from carelake.sources.tables import read_source
 
 SHARDS = 40
@@ -46,21 +47,24 @@ def assign_shards(
     shard) and grown_shard.  A null text has no bytes and the checksum of
     empty text.  Repeated ids share a shard and have a slot each.
 
-    Slots follow the hash of the id.  Each shard is cut into blocks by that
-    hash, as many as keep a block small; rows are numbered inside their
-    block and start after the rows of the blocks before it.
+    Each shard is cut into blocks by the hash of id and text, as many as keep
+    a block small, even if very many rows share an id or have none; rows are
+    numbered inside their block and start after the rows of the blocks before it.
     """
-    blocks = max(16, docs.count() // (len(weights) * ROWS_PER_RANK_BLOCK))
     key = F.col(id_col)
     text = F.coalesce(F.col(text_col), F.lit(""))
-    placed = docs.select(
-        key.alias("doc_id"),
-        (F.octet_length(text) + F.lit(RECORD_OVERHEAD)).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        rendezvous_shard(key, weights).alias("shard"),
-        rendezvous_shard(key, (*weights, 1.0)).alias("grown_shard"),
-        F.pmod(F.xxhash64(F.lit("slot"), key), F.lit(blocks)).alias("block"),
+    records = stored(
+        docs.select(
+            key.alias("doc_id"),
+            (F.octet_length(text) + F.lit(RECORD_OVERHEAD)).cast("long").alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32"),
+            rendezvous_shard(key, weights).alias("shard"),
+            rendezvous_shard(key, (*weights, 1.0)).alias("grown_shard"),
+        ),
+        "records",
     )
+    blocks = max(16, records.count() // (len(weights) * ROWS_PER_RANK_BLOCK))
+    placed = records.withColumn("block", F.pmod(F.xxhash64(F.lit("slot"), "doc_id", "text_crc32"), F.lit(blocks)))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         placed.groupBy("shard", "block")
