@@ -2,15 +2,18 @@
 
 Templates are winnowed: of every few neighbouring word triples the one with
 the least hash becomes a fingerprint of an inverted index.  A text that shares
-a run of four words with a template shares a fingerprint.  Each group of hits
-is a candidate, which a banded alignment compares with the template word by
-word, so that small changes of wording neither hide a notice nor shift it.
+a run of four words with a template shares a fingerprint.  From such a hit the
+text is compared with the template word by word in both directions, so that
+small changes of wording neither hide a notice nor shift it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import pandas as pd
@@ -23,7 +26,7 @@ from carelake.sources.tables import read_source
 
 GRAM_WORDS = 3
 WINNOW_WINDOW = 2
-BAND = 6  # words that a notice may gain or lose on the way
+BAND = 6  # words that a notice may gain on either side of a hit; long templates allow more
 COVERAGE = 0.8
 
 # Notices by which works name their licence (SPDX identifier, wording).
@@ -62,66 +65,117 @@ def winnow(words: list[str]) -> dict[tuple[str, ...], int]:
     return chosen
 
 
-def align(window: list[str], template: list[str], shift: int) -> tuple[int, int, int]:
-    """Longest common subsequence within a band: (matches, first, last matched word of ``window``).
+class Template(NamedTuple):
+    """A wording by its length and, for each word, a bit at every place it stands, counted from either end."""
 
-    Word i of the template is compared with words of the window at most
-    ``BAND`` places from i + ``shift``.
+    license: str
+    size: int
+    forward: dict[str, int]
+    backward: dict[str, int]
+
+
+def reach(places: dict[str, int], skip: int, size: int, words: Iterable[str]) -> tuple[int, int]:
+    """Longest common subsequence of ``size`` template words after ``skip`` and ``words``.
+
+    Returns its length and how many leading ``words`` it needs.  A bit of
+    ``open_`` is set where the subsequence gains no word, so one addition
+    compares a word with the whole template.
     """
-    before: dict[int, tuple[int, int, int]] = {}
-    none = (0, 0, -1)
-    for i, word in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(i + shift - BAND, 0), min(i + shift + BAND + 1, len(window))):
-            best = max(before.get(j, none), row.get(j - 1, none), key=lambda m: (m[0], m[1]))
-            if window[j] == word:
-                count, first, _ = before.get(j - 1, none)
-                match = (count + 1, first if count else j, j)
-                best = max(best, match, key=lambda m: (m[0], m[1]))
-            row[j] = best
-        before = row if row else before
-    return max(before.values(), default=none, key=lambda m: (m[0], m[1]))
+    every = open_ = (1 << size) - 1
+    best = used = 0
+    for at, word in enumerate(words, 1):
+        if best == size:
+            break
+        same = open_ & (places.get(word, 0) >> skip)
+        if same:
+            open_ = ((open_ + same) | (open_ - same)) & every
+            if size - open_.bit_count() > best:
+                best, used = size - open_.bit_count(), at
+    return best, used
 
 
 @lru_cache(maxsize=4)
-def _index(templates: tuple[tuple[str, str], ...]) -> tuple[list[list[str]], dict[tuple[str, ...], list[tuple[int, int]]], set[str]]:
-    words = [WORDS.findall(text.lower()) for _, text in templates]
+def _index(templates: tuple[tuple[str, str], ...]) -> tuple[list[Template], dict[tuple[str, ...], list[tuple[int, int]]]]:
+    known = []
     index: dict[tuple[str, ...], list[tuple[int, int]]] = {}
-    for number, template in enumerate(words):
-        for gram, at in winnow(template).items():
+    for number, (name, text) in enumerate(templates):
+        words = words_of(text)
+        forward: dict[str, int] = {}
+        backward: dict[str, int] = {}
+        for at, word in enumerate(words):
+            forward[word] = forward.get(word, 0) | 1 << at
+            backward[word] = backward.get(word, 0) | 1 << (len(words) - 1 - at)
+        known.append(Template(name, len(words), forward, backward))
+        for gram, at in winnow(words).items():
             index.setdefault(gram, []).append((number, at))
-    return words, index, {gram[0] for gram in index}
+    return known, index
 
 
-def find_notices(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, coverage: float = COVERAGE) -> list[Notice]:
-    """Notices of a text in order; of overlapping ones the longest match stays, then the fullest."""
-    template_words, index, openers = _index(templates)
-    lowered = text.lower()
-    if not any(opener in lowered for opener in openers):
-        return []
-    words = WORDS.findall(lowered)
-    hits: dict[int, list[int]] = {}
+def words_of(text: str) -> list[str]:
+    """Words of a text in lower case, each lowered by itself so that their number stays."""
+    return " ".join(WORDS.findall(text)).lower().split(" ")
+
+
+def _anchors(words: list[str], known: list[Template], index: dict[tuple[str, ...], list[tuple[int, int]]]) -> Iterator[tuple[int, int, int]]:
+    """(template, place in the text, place in the template) of a shared fingerprint for every place a template may lie."""
+    hits: dict[int, dict[int, list[tuple[int, int]]]] = {}
     for at, gram in enumerate(zip(*(words[k:] for k in range(GRAM_WORDS)))):
         for number, offset in index.get(gram, ()):
-            starts = hits.setdefault(number, [])
-            if not starts or at - offset > starts[-1] + BAND:
-                starts.append(at - offset)
-    if not hits:
+            hits.setdefault(number, {}).setdefault(at - offset, []).append((at, offset))
+    for number, starts in hits.items():
+        # Long templates share common phrases with any text: there hits count by the dozen, and near ones as one.
+        size = known[number].size
+        spread = max(size // 20, 1)
+        near: dict[int, int] = {}
+        for start, found in starts.items():
+            near[start // spread] = near.get(start // spread, 0) + len(found)
+        taken = set()
+        for start, found in sorted(starts.items(), key=lambda s: -len(s[1])):
+            group = start // spread
+            if group not in taken and sum(near.get(group + k, 0) for k in (-1, 0, 1)) >= size // 40:
+                taken.add(group)
+                yield number, *found[0]
+
+
+def find_notices(text: str, templates: tuple[tuple[str, str], ...] = TEMPLATES, coverage: float = COVERAGE) -> list[Notice]:
+    """Notices of a text in order.
+
+    Of overlapping ones that with the most words matched stays, where a
+    template's missing words count against it; the others are looked for again
+    in the words that it leaves.
+    """
+    known, index = _index(templates)
+    words = words_of(text)
+
+    def candidate(number: int, at: int, offset: int, low: int, high: int) -> None:
+        """Queue the template's match around an anchor within words ``low`` to ``high``."""
+        name, size, forward, backward = known[number]
+        slack, after = max(BAND, size // 20), at + GRAM_WORDS
+        if min(offset, at - low) + min(size - offset, high - at) < coverage * size:
+            return
+        left, back = reach(backward, size - offset, offset, reversed(words[max(low, at - offset - slack) : at]))
+        right, ahead = reach(forward, offset + GRAM_WORDS, size - offset - GRAM_WORDS, words[after : min(high, at - offset + size + slack)])
+        matches = left + GRAM_WORDS + right
+        if matches >= coverage * size:
+            heappush(queue, (size - 2 * matches, back + ahead, at - back, name, after + ahead, matches / size, number, at, offset))
+
+    queue: list[tuple] = []
+    for anchor in _anchors(words, known, index):
+        candidate(*anchor, 0, len(words))
+    kept: list[tuple[int, int, str, float]] = []
+    while queue:
+        _, _, first, name, end, share, number, at, offset = heappop(queue)
+        after = bisect(kept, (at, len(words)))
+        low = kept[after - 1][1] if after else 0
+        high = kept[after][0] if after < len(kept) else len(words)
+        if low <= first and end <= high:
+            kept.insert(after, (first, end, name, share))
+        elif low <= at and at + GRAM_WORDS <= high:
+            candidate(number, at, offset, low, high)
+    if not kept:
         return []
     places = [m.span() for m in WORDS.finditer(text)]
-    found = []
-    for number, starts in hits.items():
-        template = template_words[number]
-        for start in starts:
-            low = max(start - BAND, 0)
-            matches, first, last = align(words[low : start + len(template) + BAND], template, start - low)
-            if matches >= coverage * len(template):
-                found.append((matches, Notice(templates[number][0], matches / len(template), places[low + first][0], places[low + last][1])))
-    kept: list[Notice] = []
-    for _, notice in sorted(found, key=lambda f: (-f[0], -f[1].coverage, f[1].start, f[1].license)):
-        if all(notice.end <= k.start or k.end <= notice.start for k in kept):
-            kept.append(notice)
-    return sorted(kept, key=lambda n: n.start)
+    return [Notice(name, share, places[first][0], places[end - 1][1]) for first, end, name, share in kept]
 
 
 def license_notices(text: Column, templates: tuple[tuple[str, str], ...] = TEMPLATES, coverage: float = COVERAGE) -> Column:
