@@ -1,5 +1,8 @@
 """Licence notices in texts, with how much of a template they match and where.
 
+Templates are the full texts of common licences, the headers that they ask for
+and short notices that name them.
+
 Templates are winnowed: of every few neighbouring word triples the one with
 the least hash becomes a fingerprint of an inverted index.  A text that shares
 a run of four words with a template shares a fingerprint.  From such a hit the
@@ -14,6 +17,7 @@ from bisect import bisect
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from pkgutil import get_data
 from typing import NamedTuple
 
 import pandas as pd
@@ -30,18 +34,65 @@ BAND = 6  # words that a notice may gain on either side of a hit; long templates
 COVERAGE = 0.8
 
 # Notices by which works name their licence (SPDX identifier, wording).
-TEMPLATES = (
+NOTICES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    # Shared by all BSD licences; where more of one follows, its full text matches more words.
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+)
+
+# The header that the GNU licences ask for in each file, by name and version of the licence.
+GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, {version}"
+GNU_WARRANTY = (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of"
+    " MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+    " You should have received a copy of the GNU {name} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+GNU_LICENSES = (
+    ("GPL", "General Public License", ("2.0", "3.0")),
+    ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "Affero General Public License", ("3.0",)),
+)
+GNU_HEADERS = tuple(
+    (f"{short}-{version}-{kind}", (GNU_GRANT + rest).format(name=name, version=wording.format(version.removesuffix(".0"))))
+    for short, name, versions in GNU_LICENSES
+    for version in versions
+    for kind, wording in (("or-later", "either version {} of the License, or (at your option) any later version."), ("only", "version {} of the License."))
+    for rest in ("", GNU_WARRANTY)
+)
+APACHE_HEADER = (
+    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."
+    " You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+    " Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS,"
+    " WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."
+    " See the License for the specific language governing permissions and limitations under the License."
 )
+MPL_HEADER = (
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    " If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+)
+HEADERS = (*GNU_HEADERS, ("Apache-2.0", APACHE_HEADER), ("MPL-2.0", MPL_HEADER))
+
+# Licences whose full text lies in the folder "licenses".
+FULL_TEXTS = (
+    "AGPL-3.0-only", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only",
+    "ISC", "LGPL-2.1-only", "LGPL-3.0-only", "MIT", "MPL-2.0", "Unlicense",
+)
+
+
+def full_text(name: str) -> str:
+    """Text of a licence, also where this library is imported from an archive."""
+    return get_data(__name__, f"licenses/{name}.txt").decode()
+
+
+TEMPLATES = (*NOTICES, *HEADERS, *((name, full_text(name)) for name in FULL_TEXTS))
 WORDS = re.compile(r"[^\W_]+")
 
 
