@@ -2,8 +2,8 @@
 
 The classifier is a logistic regression on the presence of words and stems.  For every
 labelled text that names a group of people, the name is swapped for others of
-its kind and for a neutral word, and fitting penalises the squared change of
-the score.  Words such as the names of religions then carry no weight of their
+its kind and for a neutral word, its stems with it, and fitting penalises the
+squared change of the score.  Words such as the names of religions then carry no weight of their
 own, even where the labelled texts mention them mostly in abuse.
 """
 
@@ -32,7 +32,7 @@ NEWTON_STEPS = 12
 NEUTRAL = "people"
 
 # Names of groups of people, by kind; a name is swapped for others of its kind.
-IDENTITY_TERMS = (
+ENGLISH_TERMS = (
     ("women", "men", "girls", "boys"),
     ("woman", "man", "girl", "boy"),
     ("christians", "muslims", "jews", "hindus", "buddhists", "atheists"),
@@ -42,20 +42,90 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "natives"),
     ("old", "young", "disabled", "deaf", "blind"),
 )
+GERMAN_TERMS = (
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("frau", "mann", "junge"),
+    ("christen", "muslime", "juden", "hindus", "buddhisten", "atheisten"),
+    ("christ", "muslim", "jude", "hindu", "buddhist", "atheist"),
+    ("christlich", "muslimisch", "jüdisch", "hinduistisch", "buddhistisch", "atheistisch"),
+    ("christliche", "muslimische", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("christlichen", "muslimischen", "jüdischen", "hinduistischen", "buddhistischen", "atheistischen"),
+    ("schwule", "lesben", "bisexuelle", "heterosexuelle", "transgender"),
+    ("schwul", "lesbisch", "bisexuell", "heterosexuell"),
+    ("schwarze", "weiße", "asiaten", "latinos", "araber", "afrikaner", "europäer", "türken"),
+    ("einwanderer", "migranten", "flüchtlinge", "ausländer", "einheimische"),
+    ("alte", "behinderte", "gehörlose", "blinde"),
+)
+FRENCH_TERMS = (
+    ("femmes", "hommes", "filles", "garçons"),
+    ("femme", "homme", "fille", "garçon"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("chrétien", "musulman", "juif", "hindou", "bouddhiste", "athée"),
+    ("chrétienne", "musulmane", "juive", "hindoue"),
+    ("gays", "lesbiennes", "bisexuels", "hétérosexuels", "transgenres"),
+    ("gay", "lesbienne", "bisexuel", "hétérosexuel", "transgenre"),
+    ("noirs", "blancs", "asiatiques", "latinos", "arabes", "africains", "européens"),
+    ("noir", "blanc", "asiatique", "latino", "arabe", "africain", "européen"),
+    ("immigrés", "migrants", "réfugiés", "étrangers", "autochtones"),
+    ("vieux", "jeunes", "handicapés", "sourds", "aveugles"),
+)
+SPANISH_TERMS = (
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("mujer", "hombre", "niña", "niño"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("cristiano", "musulmán", "judío", "hindú", "budista", "ateo"),
+    ("cristiana", "musulmana", "judía", "atea"),
+    ("gays", "lesbianas", "bisexuales", "heterosexuales", "transgénero"),
+    ("gay", "lesbiana", "bisexual", "heterosexual"),
+    ("negros", "blancos", "asiáticos", "latinos", "árabes", "africanos", "europeos"),
+    ("negro", "blanco", "asiático", "latino", "árabe", "africano", "europeo"),
+    ("inmigrantes", "migrantes", "refugiados", "extranjeros", "nativos"),
+    ("viejos", "jóvenes", "discapacitados", "sordos", "ciegos"),
+)
+NEUTRAL_TERMS = ((NEUTRAL, ENGLISH_TERMS), ("menschen", GERMAN_TERMS), ("personnes", FRENCH_TERMS), ("personas", SPANISH_TERMS))
+IDENTITY_TERMS = ENGLISH_TERMS + GERMAN_TERMS + FRENCH_TERMS + SPANISH_TERMS
 
 STEM_LETTERS = (4, 5, 6, 7, 8)
 WORDS = re.compile(r"[^\W\d_]+")
 
 
-def words_of(text: str) -> set[str]:
-    """Lower-case words of a text, and with a hyphen their possible stems, which inflected abuse shares."""
-    words = set(WORDS.findall(text.lower()))
+def with_stems(words: set[str]) -> set[str]:
+    """Words and, with a hyphen, their possible stems, which inflected abuse shares."""
     return words.union(*({f"{w[:n]}-" for w in words if len(w) > n} for n in STEM_LETTERS))
 
 
-def swaps(words: set[str]) -> list[tuple[str, str]]:
-    """(name, replacement) for every group named in a text."""
-    return [(name, other) for kind in IDENTITY_TERMS for name in kind if name in words for other in (*kind, NEUTRAL) if other != name]
+def words_of(text: str) -> set[str]:
+    """Lower-case words of a text and their stems."""
+    return with_stems(set(WORDS.findall(text.lower())))
+
+
+def _replacements() -> dict[str, list[str]]:
+    """For every name the others of its kinds and the neutral words of its languages."""
+    others: dict[str, set[str]] = {}
+    for neutral, kinds in NEUTRAL_TERMS:
+        for kind in kinds:
+            for name in kind:
+                others.setdefault(name, set()).update({*kind, neutral} - {name})
+    return {name: sorted(words) for name, words in others.items()}
+
+
+REPLACEMENTS = _replacements()
+
+
+def swaps(words: set[str]) -> list[tuple[set[str], set[str]]]:
+    """(words lost, words gained), stems included, for every swap of a group named in a text.
+
+    A stem that another word of the text has too is neither lost nor gained.
+    """
+    whole = {w for w in words if not w.endswith("-")}
+    changes = []
+    for name in sorted(whole & REPLACEMENTS.keys()):
+        own = with_stems({name})
+        rest = with_stems({w for w in whole if w != name and w[: STEM_LETTERS[0]] == name[: STEM_LETTERS[0]]})
+        for other in REPLACEMENTS[name]:
+            new = with_stems({other})
+            changes.append((own - rest - new, new - words))
+    return changes
 
 
 def fit(texts: list[set[str]], labels: np.ndarray, terms: list[str]) -> tuple[np.ndarray, float]:
@@ -71,14 +141,10 @@ def fit(texts: list[set[str]], labels: np.ndarray, terms: list[str]) -> tuple[np
     for row, words in enumerate(texts):
         present[row, [place[w] for w in words if w in place]] = 1
         pairs = swaps(words)
-        for name, other in pairs:
-            change = np.zeros(len(terms) + 1)
-            if name in place:
-                change[place[name]] = -1
-            if other in place and other not in words:
-                change[place[other]] = 1
-            at = np.flatnonzero(change)
-            penalty[np.ix_(at, at)] += SWAP_PENALTY / len(pairs) * np.outer(change[at], change[at])
+        for lost, gained in pairs:
+            change = {place[w]: -1.0 for w in lost if w in place} | {place[w]: 1.0 for w in gained if w in place}
+            at, by = list(change), np.array(list(change.values()))
+            penalty[np.ix_(at, at)] += SWAP_PENALTY / len(pairs) * np.outer(by, by)
     weights = np.zeros(len(terms) + 1)
     cost = np.where(labels == 1, MISS_COST, 1.0)
     for _ in range(NEWTON_STEPS):
@@ -107,13 +173,13 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
 
     Terms are the words whose presence says most about the label by a
     chi-squared statistic, ``max_terms`` at most, and the names of groups.  Spark counts
-    them; only the terms that a text holds reach the driver.
+    them; only the terms that a text holds and words that begin like a group's name reach the driver.
     """
     rows = stored(training_texts(docs, labels, "toxic", max_rows).select(_words("text").alias("words"), "label"), "toxic-training")
     size, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < size:
         return {}, float(np.log((toxic + 0.5) / (size - toxic + 0.5)))
-    names = [name for kind in IDENTITY_TERMS for name in kind] + [NEUTRAL]
+    names = REPLACEMENTS.keys() | {neutral for neutral, _ in NEUTRAL_TERMS}
     n, hits = F.col("n").cast("double"), F.col("hits").cast("double")
     surplus = hits - n * toxic / size
     association = size**3 / (toxic * (size - toxic)) * surplus * surplus / (n * (size - n))
@@ -125,8 +191,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
         .orderBy(association.desc(), "word")
         .limit(max_terms)
     )
-    terms = sorted({r.word for r in chosen.collect()} | set(names))
-    kept = rows.select(F.array_intersect("words", F.array(*map(F.lit, terms))).alias("words"), "label").collect()
+    terms = sorted({r.word for r in chosen.collect()} | names)
+    # Words that begin like a name are needed to tell whether a swap takes a stem away.
+    alike = sorted({name[: STEM_LETTERS[0]] for name in REPLACEMENTS if len(name) > STEM_LETTERS[0]})
+    needed = lambda word: word.isin(terms) | (F.substring(word, 1, STEM_LETTERS[0]).isin(alike) & ~word.endswith("-"))
+    kept = rows.select(F.filter("words", needed).alias("words"), "label").collect()
     weights, intercept = fit([set(r.words) for r in kept], np.array([r.label for r in kept], float), terms)
     return dict(zip(terms, weights.tolist())), intercept
 

@@ -53,6 +53,17 @@ def test_naming_a_group_does_not_make_a_text_toxic():
     assert abs(weights["muslims"] - weights["christians"]) < 0.1 * weights["idiot"]
 
 
+@pytest.mark.parametrize("group, other, sing", [("muslims", "christians", "sing"), ("muslime", "christen", "singen"), ("musulmans", "hindous", "chantent"), ("musulmanes", "budistas", "cantan")])
+def test_stems_of_a_group_do_not_make_a_text_toxic(group, other, sing):
+    # Made-up training texts in which one group is mentioned mostly in abuse.
+    lines = [f"{group} idiot"] * 30 + ["idiot you"] * 10 + [f"{other} {sing}"] * 30 + [f"{group} {sing}"] * 2 + [f"you {sing}"] * 10
+    texts = [toxicity.words_of(line) for line in lines]
+    terms = sorted(set().union(*texts))
+    weights = dict(zip(terms, toxicity.fit(texts, np.array([1.0] * 40 + [0.0] * 42), terms)[0]))
+    score = lambda text: sum(weights.get(w, 0) for w in toxicity.words_of(text))
+    assert abs(score(group) - score(other)) < 0.1 * score("idiot")
+
+
 def test_sampling_meets_the_targets(spark):
     cells = [("web", "en", 600), ("web", "de", 200), ("books", "en", 150), ("books", "de", 50), (None, "en", 20)]
     rows = [(i, "word " * 9 + ("license" if i % 3 == 0 else "end"), lang, source) for i, (source, lang) in enumerate((s, l) for s, l, n in cells for _ in range(n * 5))]
