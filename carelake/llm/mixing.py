@@ -4,6 +4,8 @@ Tokens are summed by source, language and topic.  Iterative proportional
 fitting scales these cells to each set of target shares in turn until all hold
 at once.  A document is then kept with the probability of its cell, the largest
 of which is 1: the sample is as large as the targets allow without repeats.
+Cells that hold next to nothing of the sample have no say in its size; they are
+kept whole and may miss their share.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ TEMPER = 0.9
 TOLERANCE = 1e-4
 SWEEPS_PER_STEP = 3
 MAX_STEPS = 20
+NEGLIGIBLE = 1e-3  # share of the sample that may miss its targets so that the rest need not shrink
 
 # Topics by words that give them away, first match first; other texts are "general".
 TOPICS = (
@@ -81,15 +84,20 @@ def sampling_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None)
     """Probability of keeping a document, per (source, lang, topic).
 
     Without ``targets`` each margin aims at its tempered shares.  A null
-    source or language counts as the empty name.
+    source or language counts as the empty name.  ``wanted`` is the rate that
+    meets the targets: above 1 the cell would have to be repeated and falls
+    short.  Such cells together aim at ``NEGLIGIBLE`` of the sample at most.
     """
     text = F.coalesce("text", F.lit(""))
     named = [column.alias(name) for name, column in zip(MARGINS, _cell())]
     cells = stored(docs.select(*named, token_weight(text).alias("tokens")).groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells")
     fitted = rake(cells, targets or {margin: tempered_targets(cells, margin) for margin in MARGINS})
-    rates = fitted.select(*MARGINS, (F.col("weight") / F.col("tokens")).alias("rate"))
-    top = rates.agg(F.max("rate")).first()[0] or 1.0
-    return rates.select(*MARGINS, (F.col("rate") / top).alias("probability"))
+    rates = fitted.select(*MARGINS, "weight", (F.col("weight") / F.col("tokens")).alias("rate"))
+    from_top = F.sum("weight").over(Window.orderBy(F.desc("rate")))
+    share = from_top / F.sum("weight").over(Window.partitionBy())
+    top = rates.select("rate", share.alias("share")).filter(F.col("share") > NEGLIGIBLE).agg(F.max("rate")).first()[0] or 1.0
+    wanted = F.col("rate") / top
+    return rates.select(*MARGINS, F.least(wanted, F.lit(1.0)).alias("probability"), wanted.alias("wanted"))
 
 
 def _with_rates(docs: DataFrame, targets: dict[str, DataFrame] | None) -> DataFrame:

@@ -81,6 +81,14 @@ def test_sampling_meets_the_targets(spark):
     assert mixing.mixture(docs.limit(0)).count() == 0
 
 
+def test_a_stray_row_does_not_shrink_the_sample(spark):
+    rows = [(i, "word " * 400, "en", "web" if i % 4 else "books") for i in range(2_000)]
+    docs = spark.createDataFrame([*rows, (-1, "stray", "en", None)], "doc_id long, text string, lang string, source string")
+    rates = {r.source: r for r in mixing.sampling_rates(docs).collect()}
+    assert rates["books"].probability == rates[""].probability == 1 < rates[""].wanted
+    assert rates["web"].probability == pytest.approx(3**-0.1, rel=1e-3)
+
+
 def test_shards_follow_the_key_and_slots_have_no_gap(spark):
     docs = spark.createDataFrame([(i, None if i % 7 == 0 else "é" * (i % 5), i) for i in range(3_000)] + [(5, "again", 0), (None, "x", 0), (None, "x", 0)], "doc_id long, text string, shard int")
     rows = sharding.assign_shards(docs, (1.0,) * 9 + (3.0,)).toPandas()
