@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.joins import small_side
+from carelake.llm.rows import ROW_KEY, with_row_keys
 from carelake.sources.lake import stored
 from carelake.sources.tables import read_source
 
@@ -92,49 +93,56 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def find_benchmark_passages(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    similarity: float = SIMILARITY,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """Benchmark items that a document holds: doc_id, item_id, similarity, first_shingle, n_shingles.
-
-    One row per document and item, for the most similar window (the first of
-    equals), from ``similarity`` up.  Texts that are null or hold no word
-    match nothing.  Rows that repeat an id are searched each and reported
-    together; rows with a null id are left out.
-    """
+def matching_windows(texts: DataFrame, benchmark: DataFrame, similarity: float) -> DataFrame:
+    """Windows of ``texts`` (``ROW_KEY``, text) at least as similar to a benchmark item: ``ROW_KEY``, item_id, similarity, start, n."""
     items = stored(benchmark.select(F.col("item_id"), shingle_hashes(F.col("text")).alias("item")).filter(F.size("item") > 0), "items")
     anchors = items.select(F.size("item").alias("n"), F.posexplode("item").alias("offset", "hash")).distinct()
     step = lookup_step([r.n for r in anchors.select("n").distinct().collect()], similarity)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
     windows = stored(
-        texts.select("doc_id", F.posexplode(shingle_hashes(F.col("text"), step)).alias("at", "hash"))
+        texts.select(ROW_KEY, F.posexplode(shingle_hashes(F.col("text"), step)).alias("at", "hash"))
         .join(small_side(stored(anchors, "anchors")), "hash")
-        .select("doc_id", F.greatest(F.col("at") * step - F.col("offset"), F.lit(0)).alias("start"), "n")
+        .select(ROW_KEY, F.greatest(F.col("at") * step - F.col("offset"), F.lit(0)).alias("start"), "n")
         .distinct(),
         "windows",
     )
-    places = stored(windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n")).alias("places")), "places")
+    places = stored(windows.groupBy(ROW_KEY).agg(F.collect_set(F.struct("start", "n")).alias("places")), "places")
     cut = stored(
-        texts.join(small_side(places), "doc_id")
-        .select("doc_id", F.inline(windows_at(F.col("text"), F.col("places"))))
+        texts.join(small_side(places), ROW_KEY)
+        .select(ROW_KEY, F.inline(windows_at(F.col("text"), F.col("places"))))
         .filter(F.size("window") > 0)
         .withColumn("print", simhash(F.col("window"))),
         "prints",
     )
     indexed = items.select("item_id", "item", F.size("item").alias("n"), simhash(F.col("item")).alias("item_print"))
     by_block = stored(indexed.select("*", F.posexplode("item_print").alias("block", "bits")), "blocks")
-    near = (
+    return (
         cut.select("*", F.posexplode("print").alias("block", "bits"))
         .join(small_side(by_block), ["n", "block", "bits"])
         .filter(bit_distance(F.col("print"), F.col("item_print")) <= RADIUS)
         .filter(F.col("block") == F.array_position(F.zip_with("print", "item_print", lambda a, b: a == b), True) - 1)
         .withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
         .filter(F.col("similarity") >= similarity)
+        .select(ROW_KEY, "item_id", "similarity", "start", "n")
     )
+
+
+def find_benchmark_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    similarity: float = SIMILARITY,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Benchmark items that a document holds: doc_id, item_id, similarity, first_shingle, n_shingles.
+
+    One row per document and item, for the most similar window (the first of
+    equals), from ``similarity`` up.  Texts that are null or hold no word
+    match nothing.  Rows that repeat an id are searched each and reported
+    together; rows with a null id are left out.
+    """
+    texts = with_row_keys(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null"))
+    found = stored(matching_windows(texts.select(ROW_KEY, "text"), benchmark, similarity), "matches")
+    near = texts.select(ROW_KEY, "doc_id").join(small_side(found), ROW_KEY)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n")).alias("best")
     return near.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.before")).alias("first_shingle"), F.col("best.n").alias("n_shingles")

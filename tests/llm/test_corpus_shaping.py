@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.llm import mixing, quality, sharding, toxicity
-from carelake.llm.labelled import held_out
+from carelake.llm.labelled import held_out, training_texts
 from carelake.sources.tables import read_source
 
 
@@ -44,6 +44,12 @@ def test_the_held_out_fold_is_a_checksum_of_the_id(spark):
     assert all(r.out == (binascii.crc32(str(r.id).encode()) % 5 == 0) for r in rows)
 
 
+def test_a_labelled_id_that_repeats_keeps_to_the_training_bound(spark):
+    docs = spark.createDataFrame([(1, "same")] * 300 + [(1, f"text {i}") for i in range(300)] + [(2, "b"), (3, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    assert training_texts(docs, labels, "toxic", 50).count() == 50
+
+
 def test_naming_a_group_does_not_make_a_text_toxic():
     # In this made-up training set one group is mentioned mostly in abuse.
     texts = [{"muslims", "idiot"}] * 30 + [{"idiot", "you"}] * 10 + [{"christians", "sing"}] * 30 + [{"muslims", "sing"}] * 2 + [{"you", "sing"}] * 10
