@@ -150,10 +150,10 @@ def find_benchmark_passages(
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; all columns stay."""
-    found = stored(find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct(), "contaminated")
-    marked = small_side(found).alias("found")
-    return docs.alias("docs").join(marked, F.col("docs.doc_id") == F.col("found.found_id"), "left_anti")
+    """``docs`` without the rows that hold a benchmark item, whatever their id; all columns stay."""
+    rows = with_row_keys(docs)
+    found = stored(matching_windows(rows.select(ROW_KEY, "text"), benchmark, SIMILARITY).select(ROW_KEY).distinct(), "contaminated")
+    return rows.join(small_side(found), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:

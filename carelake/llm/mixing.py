@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.joins import small_side
+from carelake.llm.rows import ROW_KEY
 from carelake.sources.lake import stored
 from carelake.sources.tables import read_source
 
@@ -101,22 +102,29 @@ def sampling_rates(docs: DataFrame, targets: dict[str, DataFrame] | None = None)
 
 
 def _with_rates(docs: DataFrame, targets: dict[str, DataFrame] | None) -> DataFrame:
+    """``docs`` with the rate of their cell, a key of the row and, where its id repeats, that id again."""
     rates = small_side(stored(sampling_rates(docs, targets), "rates")).alias("rates")
     same_cell = [column == F.col(f"rates.{name}") for name, column in zip(MARGINS, _cell("docs."))]
-    return docs.alias("docs").join(rates, same_cell)
+    repeated = stored(docs.groupBy(F.col("doc_id").alias("id")).count().filter("count > 1 and id is not null").select("id"), "repeated-ids")
+    keyed = docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).alias("docs")
+    return keyed.join(rates, same_cell).join(small_side(repeated).alias("repeated"), F.col("docs.doc_id") == F.col("repeated.id"), "left")
 
 
 def _drawn(seed: int) -> Column:
-    """Whether a document is kept: its id's place in (0, 1) lies below its probability."""
-    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("docs.doc_id")), 11) / F.lit(2.0**53)
+    """Whether a document is kept: its place in (0, 1) lies below its probability.
+
+    The place follows from the id alone, so that it stays when other documents
+    come or go; only rows whose id is null or repeats add their key.
+    """
+    own = F.when(F.col("docs.doc_id").isNull() | F.col("repeated.id").isNotNull(), F.col(f"docs.{ROW_KEY}"))
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("docs.doc_id"), own), 11) / F.lit(2.0**53)
     return place < F.col("rates.probability")
 
 
 def mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
     """The draw of every document: doc_id, source, lang, topic, tokens, probability and selected.
 
-    One row per input row.  Rows that repeat an id share their draw if they
-    share a cell.  ``tokens`` counts words and one for the end of the text.
+    One row per input row, each with a draw of its own.  ``tokens`` counts words and one for the end of the text.
     """
     source, lang, topic = _cell("docs.")
     return _with_rates(docs, targets).select(
@@ -128,7 +136,7 @@ def mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed:
 
 def sample_mixture(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0) -> DataFrame:
     """The documents that :func:`mixture` selects, with all their columns."""
-    return _with_rates(docs, targets).filter(_drawn(seed)).select("docs.*")
+    return _with_rates(docs, targets).filter(_drawn(seed)).select(*(F.col(f"docs.`{name}`") for name in docs.columns))
 
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:

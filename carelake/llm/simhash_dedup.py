@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from carelake.llm.joins import small_side
+from carelake.llm.rows import ROW_KEY, with_row_keys
 from carelake.llm.workers import send_library
 from carelake.operators.components import component_labels
 from carelake.sources.lake import stored
@@ -138,6 +139,17 @@ def close_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
     return a.join(b, "key").filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
+def fingerprint_groups(hashed: DataFrame, first: Column, max_distance: int) -> DataFrame:
+    """Least value of ``first`` in the group of every fingerprint of ``hashed``: fingerprint, first."""
+    prints = stored(hashed.groupBy("fingerprint").agg(F.min(first).alias("first")), "prints")
+    labels = component_labels(close_fingerprints(prints, max_distance), "a", "b")
+    labelled = prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    )
+    least = labelled.groupBy("component").agg(F.min("first").alias("least"))
+    return stored(labelled.join(least, "component").select("fingerprint", F.col("least").alias("first")), "groups")
+
+
 def simhash_groups(
     docs: DataFrame,
     shingle_words: int = 3,
@@ -157,27 +169,25 @@ def simhash_groups(
         docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")),
         "fingerprints",
     )
-    prints = stored(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "prints")
-    labels = component_labels(close_fingerprints(prints, max_distance), "a", "b")
-    labelled = prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    least = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = stored(labelled.join(least, "component").select("fingerprint", "component_id"), "groups")
+    groups = fingerprint_groups(hashed, F.col("doc_id"), max_distance).withColumnRenamed("first", "component_id")
     return hashed.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one document of every group, that with the least ``doc_id``; all columns stay.
+    """``docs`` with one row of every group, that with the least ``doc_id``; all columns stay.
 
-    Rows with a null id stay.  Of rows that repeat a kept id all stay.
+    A null id comes after all others.  Rows are told apart even where they
+    share an id: of those in one group one stays, those of other groups are
+    not touched.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    dropped = stored(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")), "duplicates")
-    marked = small_side(dropped).alias("dropped")
-    return docs.alias("docs").join(marked, F.col("docs.doc_id") == F.col("dropped.dropped_id"), "left_anti")
+    rows = with_row_keys(docs)
+    hashed = stored(rows.select("doc_id", ROW_KEY, fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    groups = fingerprint_groups(hashed, first, max_distance)
+    dropped = hashed.join(groups, "fingerprint").filter(F.col(ROW_KEY) != F.col(f"first.{ROW_KEY}")).select(hashed[ROW_KEY])
+    return rows.join(small_side(stored(dropped, "duplicates")), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
