@@ -10,6 +10,7 @@ once.  The same holds within a piece that the tokenizer's pattern leaves unsplit
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -27,7 +28,7 @@ from carelake.sources.tables import read_source
 
 PART_CHARS = 1 << 15  # texts up to twice as long are encoded in one go
 PIECE_BYTES = 1 << 12  # longer pieces are encoded by halves
-KEPT_WORDS = 500_000  # encodings remembered by a worker before it starts afresh
+KEPT_WORDS = 250_000  # encodings remembered by a worker before it starts afresh
 KEPT_WORD_CHARS = 64
 LOOKAHEAD = 2  # characters after a piece that the tokenizer's pattern may look at
 
@@ -76,15 +77,13 @@ class WordTokens(dict):
 
 
 class ByteBpe:
-    """Encoder and decoder for one tokenizer file's contents."""
+    """Encoder for one tokenizer file's contents."""
 
     def __init__(self, spec: str):
         library = Tokenizer.from_str(spec)
         self.model, self.pattern = library.model, library.pre_tokenizer
         self.special = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
         self.symbols = [library.id_to_token(i) for i in range(library.get_vocab_size())]
-        byte_of = {symbol: bytes([b]) for b, symbol in enumerate(byte_symbols())}
-        self.bytes = [s.encode() if s in self.special else b"".join(byte_of[c] for c in s) for s in self.symbols]
         self.symbol_of = dict(enumerate(byte_symbols()))
         self.words = WordTokens(self.encode_word)
 
@@ -136,9 +135,6 @@ class ByteBpe:
             return [text] if text else []
         return [s for s in re.split(f"({'|'.join(map(re.escape, self.special))})", text) if s]
 
-    def decode(self, tokens: np.ndarray) -> str:
-        return b"".join(map(self.bytes.__getitem__, tokens.tolist())).decode("utf-8", "replace")
-
     # Parts of long texts
 
     def parts(self, text: str, part_chars: int = PART_CHARS) -> list[dict]:
@@ -212,6 +208,20 @@ def _compiled(spec: str) -> ByteBpe:
     return ByteBpe(spec)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(spec: str) -> list[bytes]:
+    """The bytes that each token stands for; all that decoding needs to keep."""
+    contents = json.loads(spec)
+    byte_of = {symbol: bytes([b]) for b, symbol in enumerate(byte_symbols())}
+    found = {i: b"".join(byte_of[c] for c in symbols) for symbols, i in contents["model"]["vocab"].items()}
+    found |= {token["id"]: token["content"].encode() for token in contents["added_tokens"]}
+    return [found[i] for i in range(len(found))]
+
+
+def decode_tokens(tokens: np.ndarray, bytes_of: list[bytes]) -> str:
+    return b"".join(map(bytes_of.__getitem__, tokens.tolist())).decode("utf-8", "replace")
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows]))).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows) if rows else np.empty(0, np.int32), pa.int32()))
@@ -290,15 +300,15 @@ class TextCodec:
         return texts.filter(~is_long).select("doc_id", encode_text("text").alias("tokens")).union(long)
 
     def decode(self, tokens: Column) -> Column:
-        """The text of an array of tokens; bytes that are no valid UTF-8 become replacement characters."""
+        """The text of an array of tokens; null gives null, invalid UTF-8 replacement characters."""
         spec = self.spec
 
         @F.arrow_udf("string")
-        def decode_tokens(lists: pa.Array) -> pa.Array:
-            bpe = _compiled(spec.value)
-            return pa.array([None if row is None else bpe.decode(row.values.to_numpy()) for row in lists], pa.string())
+        def decode(lists: pa.Array) -> pa.Array:
+            bytes_of = token_bytes(spec.value)
+            return pa.array([decode_tokens(row.values.to_numpy(), bytes_of) if row.is_valid else None for row in lists], pa.string())
 
-        return decode_tokens(tokens)
+        return decode(tokens)
 
 
 def encoding_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:

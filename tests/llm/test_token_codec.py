@@ -42,13 +42,15 @@ def joined(bpe, text, part_chars):
 
 
 def test_tokens_equal_the_library_whole_and_joined_from_parts(library, bpe):
+    with open(TOKENIZER, encoding="utf-8") as source:
+        bytes_of = byte_bpe.token_bytes(source.read())
     pick = random.Random(3)
     for _ in range(3_000):
         text = "".join(pick.choices(PARTS, k=pick.randint(0, 40)))
         want = library.encode(text, add_special_tokens=False).ids
         assert bpe.encode_any(text).tolist() == want
         assert joined(bpe, text, 3) == want
-        assert bpe.decode(np.array(want, np.int32)) == library.decode(want, skip_special_tokens=False)
+        assert byte_bpe.decode_tokens(np.array(want, np.int32), bytes_of) == library.decode(want, skip_special_tokens=False)
 
 
 def test_halves_of_an_unsplit_piece_join_to_its_tokens(library, bpe, monkeypatch):
