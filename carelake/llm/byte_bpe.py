@@ -48,6 +48,7 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+ENCODED = "tokens array<int>, decoded string"
 PART_NUMBERS = {"ends": pa.int64(), "tokens": pa.int32(), "token_ends": pa.int64()}
 
 
@@ -253,18 +254,26 @@ class TextCodec:
         with open(tokenizer_file, encoding="utf-8") as source:
             self.spec = spark.sparkContext.broadcast(source.read())
 
-    def encode(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_chars: int = PART_CHARS) -> DataFrame:
-        """(doc_id, tokens) for every row; strings of special tokens become those tokens.
+    def encode(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_chars: int = PART_CHARS, with_decoded: bool = False
+    ) -> DataFrame:
+        """(doc_id, tokens, decoded) for every row; strings of special tokens become those tokens.
 
+        ``decoded`` is the text that the tokens decode to, made in the same
+        pass if ``with_decoded``, else null.
         A null text counts as empty and has no tokens.  Rows that share an id
         are encoded each for itself.  Other columns are ignored.
         """
         spec = self.spec
 
-        @F.arrow_udf("array<int>")
+        def result(rows: list[np.ndarray]) -> pa.StructArray:
+            texts = [decode_tokens(row, token_bytes(spec.value)) if with_decoded else None for row in rows]
+            return pa.StructArray.from_arrays([_lists(rows), pa.array(texts, pa.string())], ["tokens", "decoded"])
+
+        @F.arrow_udf(ENCODED)
         def encode_text(texts: pa.Array) -> pa.Array:
             bpe = _compiled(spec.value)
-            return _lists([bpe.encode_any(t.as_py()) for t in texts])
+            return result([bpe.encode_any(t.as_py()) for t in texts])
 
         @F.arrow_udf("array<struct<part string, open boolean>>")
         def cut(texts: pa.Array) -> pa.Array:
@@ -284,7 +293,8 @@ class TextCodec:
         id_type = docs.schema[id_col].dataType.simpleString()
 
         def join(parts: pa.Table) -> pa.Table:
-            return pa.table({"doc_id": parts.column("doc_id").slice(0, 1), "tokens": _lists([_joined_text(_compiled(spec.value), parts)])})
+            tokens, decoded = result([_joined_text(_compiled(spec.value), parts)]).flatten()
+            return pa.table({"doc_id": parts.column("doc_id").slice(0, 1), "tokens": tokens, "decoded": decoded})
 
         text = F.coalesce(F.col(text_col), F.lit(""))
         texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
@@ -296,8 +306,8 @@ class TextCodec:
         parts = parts.select("doc_id", "row", "pos", "p.*", (F.col("p.open") | follows_open).alias("joined"))
         tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         encoded = parts.repartition(tasks, "row", "pos").withColumn("e", encode_part("part", "joined"))
-        long = encoded.select("doc_id", "row", "pos", "open", "part", "e.*").groupBy("row").applyInArrow(join, f"doc_id {id_type}, tokens array<int>")
-        return texts.filter(~is_long).select("doc_id", encode_text("text").alias("tokens")).union(long)
+        long = encoded.select("doc_id", "row", "pos", "open", "part", "e.*").groupBy("row").applyInArrow(join, f"doc_id {id_type}, {ENCODED}")
+        return texts.filter(~is_long).select("doc_id", encode_text("text").alias("e")).select("doc_id", "e.*").union(long)
 
     def decode(self, tokens: Column) -> Column:
         """The text of an array of tokens; null gives null, invalid UTF-8 replacement characters."""
@@ -314,10 +324,10 @@ class TextCodec:
 def encoding_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, checksums of them and of the text decoded from them, to compare corpora between systems."""
     codec = TextCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = codec.encode(read_source(spark, data_dir, "documents"))
+    encoded = codec.encode(read_source(spark, data_dir, "documents"), with_decoded=True)
     return encoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("tokens", ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("tokens")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

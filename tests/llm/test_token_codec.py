@@ -74,4 +74,5 @@ def test_long_texts_are_encoded_in_parts_and_decoded(spark, library):
     got = sorted(((r.doc_id, r.tokens, r.text) for r in rows), key=repr)
     want = [(i, library.encode(t or "", add_special_tokens=False).ids, t or "") for i, t in [*enumerate(texts), (None, "b"), (0, "c")]]
     assert got == sorted(want, key=repr)
+    assert sorted(((r.doc_id, r.tokens, r.decoded) for r in codec.encode(docs, part_chars=500, with_decoded=True).collect()), key=repr) == got
     assert codec.encode(docs.limit(0)).count() == 0
