@@ -43,7 +43,8 @@ def scd1_merge(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
     """Type 1 merge: matched keys take every column of their newest source row.
 
     NULL values in the source overwrite; keys absent from the source keep
-    their row; new keys are inserted.  Identical source rows count once, and
+    their row; new keys are inserted.  With ``order_col``, rows of a late
+    delivery lose to a newer row in the target.  Identical source rows count once, and
     two different rows of one key in one delivery (one ``order_col`` value)
     fail the query.  Source rows with a NULL key never match and are
     appended as they are.
@@ -55,9 +56,13 @@ def scd1_merge(target: DataFrame | None, source: DataFrame, keys: Sequence[str],
         winners = unique_per_key(keyed, keys)
     else:
         winners = latest_per_key(unique_per_key(keyed, [*keys, order_col], what="key and delivery"), keys, order_col)
-    merged = winners.unionByName(unmatched)
     if target is None:
-        return merged
+        return winners.unionByName(unmatched)
+    if order_col is not None:
+        held = target.select(*keys, F.col(order_col).alias("_held"))
+        newer = F.col("_held").isNull() | (F.col(order_col) >= F.col("_held"))
+        winners = winners.join(held, list(keys), "left").filter(newer).select(*source.columns)
+    merged = winners.unionByName(unmatched)
     kept = target.join(winners.select(*keys), list(keys), "left_anti")
     return kept.unionByName(merged)
 
@@ -210,3 +215,25 @@ def scd2_merge(
         return versions
     closed = target.filter(~F.coalesce(F.col(active_col) == "Y", F.lit(False))).select(*version_cols)
     return closed.unionByName(versions)
+
+
+def record_versions(stored: DataFrame | None, versions: DataFrame, run: int) -> DataFrame:
+    """Recorded time beside valid time: what is known from this run on, and what earlier runs knew.
+
+    ``stored`` holds versions with ``recorded_from`` and ``recorded_to``, the
+    first run that knew a version and the first that no longer did (NULL if
+    it still holds).  Versions known before and now, equal in every column,
+    stay; those no longer in ``versions`` end with ``run`` and new ones begin
+    with it.  NULL equals NULL.
+    """
+    columns = versions.columns
+    now = versions.withColumns({"recorded_from": F.lit(run), "recorded_to": F.lit(None).cast("int")})
+    if stored is None:
+        return now
+    known = stored.filter(F.col("recorded_to").isNull()).select(*columns, "recorded_from", F.lit(False).alias("_now"))
+    both = known.unionByName(versions.withColumns({"recorded_from": F.lit(None).cast("int"), "_now": F.lit(True)}))
+    merged = both.groupBy(*columns).agg(
+        F.coalesce(F.min("recorded_from"), F.lit(run)).alias("recorded_from"),
+        F.when(~F.max("_now"), F.lit(run)).alias("recorded_to"),
+    )
+    return stored.filter(F.col("recorded_to").isNotNull()).unionByName(merged)

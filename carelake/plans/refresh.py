@@ -1,9 +1,13 @@
 """Stored silver tables, refreshed incrementally from bronze.
 
-Each dimension keeps a delivery log beside it, written in the same step,
-so a run knows exactly which deliveries it has merged: it merges every
-newer delivery in arrival order (one Type 1 or Type 2 step, however many
-deliveries are pending) and a rerun with nothing new changes nothing.
+Each dimension keeps a delivery log beside it, so a run knows exactly which
+deliveries it has merged.  It merges all others as one step, however many there
+are, and a rerun with nothing new changes nothing.  Deliveries may land in any
+order: the table is always that of all landed deliveries merged by arrival time.
+
+Histories are stored in buckets of keys, and a run rewrites those it has rows
+for.  A late delivery can change what later ones did, so the patients or
+providers in it have their history rebuilt from bronze; all others keep theirs.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.batches import batches_since, wall_clock
+from carelake.operators.batches import wall_clock
 from carelake.operators.dedup import distinct_rows
-from carelake.operators.scd import scd1_merge
+from carelake.operators.scd import record_versions, scd1_merge
 from carelake.plans import claims as claim_plans
 from carelake.plans import silver
+from carelake.sources.buckets import BucketedTable
 from carelake.sources.lake import Lake, stored
 from carelake.sources.tables import read_source
 
@@ -35,28 +40,77 @@ def _delivery_log(pending: DataFrame) -> DataFrame:
     return pending.groupBy(DELIVERY).agg(F.count(F.lit(1)).alias("received"))
 
 
-def _pending(lake: Lake, bronze: DataFrame, log_table: str) -> DataFrame:
-    done = lake.read_if_exists("silver", log_table)
-    mark = done.agg(F.max(DELIVERY)).first()[0] if done is not None else None
-    return batches_since(bronze, DELIVERY, mark).drop("ingestion_time")
+def _not_merged(bronze: DataFrame, log: DataFrame | None) -> DataFrame:
+    rows = bronze.drop("ingestion_time")
+    return rows if log is None else rows.join(log.select(DELIVERY), DELIVERY, "left_anti").select(*rows.columns)
 
 
 def _merge_pending(lake: Lake, bronze: DataFrame, table: str, merge: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
     """Store ``merge(pending deliveries, current table)`` and the longer delivery log as one step; returns the table."""
     log_table = f"{table}_deliveries"
-    pending = _pending(lake, bronze, log_table)
+    done = lake.read_if_exists("silver", log_table)
+    pending = _not_merged(bronze, done)
     current = lake.read_if_exists("silver", table)
     if current is None or not pending.isEmpty():
-        done = lake.read_if_exists("silver", log_table)
         received = _delivery_log(pending)
         log = received if done is None else done.unionByName(received)
         lake.overwrite_together("silver", {table: merge(pending, current), log_table: log})
     return lake.read("silver", table)
 
 
+def _merge_history(
+    lake: Lake, bronze: DataFrame, table: str, key: str, history: Callable[[DataFrame, DataFrame | None], DataFrame], recorded: bool = False
+) -> DataFrame:
+    """Merge the deliveries of ``bronze`` not merged yet into the stored Type 2 history ``table``; returns it.
+
+    ``history(rows, current)`` merges rows in arrival order.  With
+    ``recorded`` the table also keeps what was known after earlier runs.
+    The log names the deliveries of a run before and after it changes the
+    table.  If a run died in between, the next one rebuilds the table from
+    bronze; what a recorded table knew of earlier runs cannot be rebuilt, so
+    there the run fails.
+    """
+    store = BucketedTable(lake, "silver", table, key)
+    log_table = f"{table}_deliveries"
+    log = lake.read_if_exists("silver", log_table)
+    state = log.agg(F.max(DELIVERY), F.max("run"), F.bool_and("merged")).first() if log is not None else (None, None, True)
+    newest, last_run, complete = state
+    if not complete:
+        if recorded:
+            raise RuntimeError(f"a run that changed {table} has died; restore the table and its log from a copy")
+        log = newest = None
+    pending = _not_merged(bronze, log)
+    oldest = pending.agg(F.min(DELIVERY)).first()[0]
+    if oldest is None and store.exists:
+        return store.read()
+
+    run = (last_run or 0) + 1
+    received = stored(_delivery_log(pending).withColumns({"run": F.lit(run), "merged": F.lit(False)}), "deliveries")
+    started = received if log is None else log.unionByName(received)
+    lake.overwrite(started, "silver", log_table)
+
+    before = store.read_buckets(store.buckets_of(pending)) if newest is not None else None
+    current = before.filter(F.col("recorded_to").isNull()).drop("recorded_from", "recorded_to") if recorded and before is not None else before
+    if newest is not None and oldest < newest:
+        late = stored(pending.filter(F.col(DELIVERY) < wall_clock(newest)).select(key).dropna().distinct(), "late-keys")
+        replayed = history(bronze.drop("ingestion_time").join(late, key, "left_semi"), None)
+        others = history(pending.join(late, key, "left_anti"), None if current is None else current.join(late, key, "left_anti"))
+        versions = others.unionByName(replayed)
+    else:
+        versions = history(pending, current)
+    store.replace(record_versions(before, versions, run) if recorded else versions)
+    lake.overwrite(started.withColumn("merged", F.lit(True)), "silver", log_table)
+    return store.read()
+
+
 def refresh_patients(lake: Lake, bronze: DataFrame, table: str = "patients", null_safe: bool = False) -> DataFrame:
     """Merge every patient delivery not merged yet into silver ``table`` (Type 2)."""
-    return _merge_pending(lake, bronze, table, lambda new, current: silver.patient_history(new, current, null_safe=null_safe))
+    return _merge_history(lake, bronze, table, silver.PATIENT_KEY, lambda new, current: silver.patient_history(new, current, null_safe=null_safe))
+
+
+def refresh_recorded_patients(lake: Lake, bronze: DataFrame, table: str = "patients_recorded") -> DataFrame:
+    """As ``refresh_patients``, keeping what was known after each run beside what is known now."""
+    return _merge_history(lake, bronze, table, silver.PATIENT_KEY, silver.patient_history, recorded=True)
 
 
 def refresh_providers(lake: Lake, bronze: DataFrame, table: str = "providers") -> DataFrame:
@@ -66,7 +120,7 @@ def refresh_providers(lake: Lake, bronze: DataFrame, table: str = "providers") -
 
 def refresh_provider_history(lake: Lake, bronze: DataFrame, table: str = "provider_history") -> DataFrame:
     """Merge every provider delivery not merged yet into silver ``table`` (Type 2 on hospital and specialty)."""
-    return _merge_pending(lake, bronze, table, silver.provider_history)
+    return _merge_history(lake, bronze, table, silver.PROVIDER_KEY, silver.provider_history)
 
 
 def refresh_claims_current(lake: Lake, bronze: DataFrame, table: str = "claims_current") -> DataFrame:

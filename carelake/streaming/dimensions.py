@@ -1,7 +1,8 @@
 """Streaming maintenance of the silver dimensions, one delivery per micro-batch.
 
 Each micro-batch is merged into the stored table exactly as one silver run:
-Type 1 for providers, Type 2 for patients.  Replaying a micro-batch after a
+Type 1 for providers, Type 2 for patients, where only the buckets of delivered
+patients are rewritten.  Replaying a micro-batch after a
 failure re-merges the same delivery, which changes nothing.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carelake.plans import silver
+from carelake.sources.buckets import BucketedTable
 from carelake.sources.lake import Lake
 from carelake.streaming.source import checked_batch, read_feed_stream, run_available
 
@@ -42,8 +44,9 @@ def patients_scd2_stream(
     stream = read_feed_stream(spark, landing, schema, fmt, files_per_batch=1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        current = lake.read_if_exists("silver", table)
         rows = checked_batch(spark, batch, schema, fmt)
-        lake.overwrite(silver.patient_history(rows, current, null_safe=null_safe), "silver", table)
+        store = BucketedTable(lake, "silver", table, silver.PATIENT_KEY)
+        current = store.read_buckets(store.buckets_of(rows))
+        store.replace(silver.patient_history(rows, current, null_safe=null_safe))
 
     run_available(stream.writeStream.foreachBatch(merge), checkpoint)
