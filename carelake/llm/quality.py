@@ -1,16 +1,19 @@
 """Text quality by a vote of the nearest labelled texts in a latent space.
 
-A text is described by how its characters follow one another (letters, capitals,
-digits, space, punctuation) and how often words repeat.  These terms say
-whether text reads as prose, shouting, a table torn apart or a stuck key, in
-any language.  A truncated singular value decomposition of labelled texts gives
-the latent space.  Their vectors, whose number is bounded, go to every executor,
+A text is described by its words, hashed to a fixed number of terms, by how its
+characters follow one another (letters, capitals, digits, space, punctuation)
+and by how often words repeat.  Words tell articles from advertising; the other
+terms tell prose from shouting, a table torn apart or a stuck key, in any
+language.  A truncated singular value decomposition of labelled texts gives the
+latent-semantic space.  Their vectors, whose number is bounded, go to every executor,
 which compares each document with all of them by cosine, block by block.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,7 +26,8 @@ from carelake.llm.workers import send_library
 from carelake.sources.tables import read_source
 
 MAX_TRAINING_ROWS = 6_000
-LATENT_TERMS = 32
+LATENT_TERMS = 64
+ITERATIONS = 4  # of the decomposition
 NEIGHBOURS = 25
 BLOCK_ROWS = 512
 KEEP_SCORE = 0.3
@@ -33,21 +37,31 @@ KINDS = np.zeros(256, np.int64)
 for _kind, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\r\n\t", b".,;:'-"), 1):
     KINDS[list(_bytes)] = _kind
 KINDS[128:] = 7
-TERMS = 8**3 + 2
+PATTERNS = 8**3
+WORDS = 2**11
+TERMS = PATTERNS + 2 + WORDS
+
+
+@lru_cache(maxsize=200_000)
+def word_term(word: bytes) -> int:
+    """The term of a word; case and the marks around it do not matter."""
+    return crc32(word.lower().strip(b".,;:!?'\"()[]-")) % WORDS
 
 
 def describe(text: str) -> np.ndarray:
-    """Square roots of the shares of three-byte patterns and of words that repeat one of the two before."""
+    """Square roots of the shares of three-byte patterns, of words that repeat one of the two before, and of hashed words."""
     terms = np.zeros(TERMS, np.float32)
     data = text.encode("utf-8", "surrogatepass")
     if len(data) >= 3:
         kinds = KINDS[np.frombuffer(data, np.uint8)]
         patterns = kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:]
-        terms[:-2] = np.bincount(patterns, minlength=TERMS - 2) / len(patterns)
+        terms[:PATTERNS] = np.bincount(patterns, minlength=PATTERNS) / len(patterns)
     words = data.split()
     if len(words) > 2:
-        terms[-2] = sum(map(bytes.__eq__, words, words[1:])) / len(words)
-        terms[-1] = sum(map(bytes.__eq__, words, words[2:])) / len(words)
+        terms[PATTERNS] = sum(map(bytes.__eq__, words, words[1:])) / len(words)
+        terms[PATTERNS + 1] = sum(map(bytes.__eq__, words, words[2:])) / len(words)
+    if words:
+        terms[-WORDS:] = np.bincount(np.fromiter(map(word_term, words), np.int64, len(words)), minlength=WORDS) / len(words)
     return np.sqrt(terms)
 
 
@@ -77,11 +91,20 @@ class NeighbourModel(NamedTuple):
         return np.clip(scores, 0, 1)
 
 
+def leading_directions(centred: np.ndarray, count: int) -> np.ndarray:
+    """The right singular vectors of the largest singular values, by subspace iteration."""
+    start = np.random.default_rng(0).standard_normal((centred.shape[1], min(count, *centred.shape)))
+    basis = np.linalg.qr(start)[0].astype(np.float32)
+    for _ in range(ITERATIONS):
+        basis = np.linalg.qr(centred.T @ (centred @ basis))[0]
+    return basis @ np.linalg.svd(centred @ basis, full_matrices=False)[2].T
+
+
 def fit(terms: np.ndarray, labels: np.ndarray) -> NeighbourModel:
     """The latent space of labelled texts and their place in it."""
     terms = terms.reshape(-1, TERMS)
     centre = terms.mean(axis=0) if len(terms) else np.zeros(TERMS, np.float32)
-    directions = np.linalg.svd(terms - centre, full_matrices=False)[2][:LATENT_TERMS].T if len(terms) else np.zeros((TERMS, 1), np.float32)
+    directions = leading_directions(terms - centre, LATENT_TERMS) if len(terms) else np.zeros((TERMS, 1), np.float32)
     model = NeighbourModel(centre, directions.astype(np.float32), np.empty((0, 1)), labels.astype(np.float32))
     return model._replace(vectors=model.project(terms)) if len(terms) else model
 
