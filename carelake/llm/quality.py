@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from carelake.llm.labelled import held_out, training_texts
 from carelake.llm.workers import send_library
@@ -110,20 +110,21 @@ def fit(terms: np.ndarray, labels: np.ndarray) -> NeighbourModel:
 
 
 def _terms(text: str) -> Column:
+    """The terms of a text in half precision, as bytes: thousands of numbers a row would burden the driver as objects."""
     send_library()
 
-    @F.pandas_udf(ArrayType(FloatType()))
+    @F.pandas_udf(BinaryType())
     def described(texts: pd.Series) -> pd.Series:
-        return pd.Series([describe(t) for t in texts])
+        return pd.Series([describe(t).astype(np.float16).tobytes() for t in texts], dtype=object)
 
     return described(text)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> NeighbourModel:
     """A model from at most ``max_rows`` labelled rows outside the held-out fold; the driver sees their terms only."""
-    rows = training_texts(docs, labels, "quality", max_rows).select(_terms("text").alias("terms"), "label").toPandas()
-    terms = np.stack(rows["terms"].to_list()) if len(rows) else np.empty((0, TERMS))
-    return fit(terms.astype(np.float32), rows["label"].to_numpy(np.float32))
+    rows = training_texts(docs, labels, "quality", max_rows).select(_terms("text").alias("terms"), "label").collect()
+    terms = np.frombuffer(b"".join(r.terms for r in rows), np.float16).astype(np.float32)
+    return fit(terms, np.array([r.label for r in rows], np.float32))
 
 
 def quality_score(spark: SparkSession, text: Column, model: NeighbourModel) -> Column:
