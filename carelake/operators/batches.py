@@ -13,11 +13,6 @@ def wall_clock(time: dt.datetime) -> Column:
     return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def high_water_mark(df: DataFrame, col: str) -> DataFrame:
-    """One row, ``latest``: the greatest value of ``col``; NULL for an empty input."""
-    return df.agg(F.max(col).alias("latest"))
-
-
 def latest_batch(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` equals the greatest ``col`` of the whole table.
 

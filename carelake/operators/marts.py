@@ -13,6 +13,17 @@ def rounded_avg(c: str | Column, scale: int = 2) -> Column:
     return F.round(F.avg(c), scale)
 
 
+def rounded_money_avg(c: str | Column) -> Column:
+    """Mean of amounts with two places, none negative, rounded half-up to cents from the exact sum.
+
+    The mean of decimals is rounded to more places first, which can lift one
+    just below half a cent.
+    """
+    cents = (F.sum(c) * 100).cast("bigint")
+    amounts = F.count(c)
+    return F.when(amounts > 0, F.floor(F.call_function("div", 2 * cents + amounts, 2 * amounts)) / 100)
+
+
 def count_equal(c: str | Column, value: object) -> Column:
     """Number of rows whose ``c`` equals ``value``."""
     col = F.col(c) if isinstance(c, str) else c

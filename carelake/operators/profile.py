@@ -12,11 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, ``row_count``: the number of rows, repeated rows counted."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def null_profile(df: DataFrame) -> DataFrame:
     """One row holding, under each column's own name, the number of NULLs in it.
 

@@ -19,7 +19,7 @@ from carelake.functions.dates import month_start
 from carelake.operators import approx
 from carelake.operators.asof import join_version_in_force
 from carelake.operators.dedup import distinct_rows, earliest_per_key, latest_per_key, struct_of
-from carelake.operators.marts import count_equal, rounded_avg, top_n
+from carelake.operators.marts import count_equal, rounded_money_avg, top_n
 from carelake.operators.validate import split_valid, validate
 from carelake.plans import silver
 from carelake.sources.lake import Lake, stored
@@ -264,7 +264,7 @@ def patient_share_by_insurer(valid: DataFrame, patients: DataFrame, plans: DataF
     return joined.groupBy(F.col("i.insurance_provider").alias("insurance_provider")).agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum(F.col("c.patient_share")).alias("patient_share"),
-        rounded_avg(F.col("c.patient_share")).cast("double").alias("avg_patient_share"),
+        rounded_money_avg(F.col("c.patient_share")).alias("avg_patient_share"),
     )
 
 

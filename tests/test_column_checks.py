@@ -9,6 +9,7 @@ import pytest
 
 from carelake.operators.conform import conform
 from carelake.operators.dependencies import dependency_rules
+from carelake.operators.marts import rounded_money_avg
 from carelake.plans import profiles
 from carelake.sources.lake import Lake
 from tests.conftest import data_dir
@@ -82,3 +83,11 @@ def test_profiles_merge_without_reading_old_rows_again(spark):
         for q, value in ((0.5, r.p50), (0.99, r.p99)):
             places = [i for i, a in enumerate(ordered, 1) if a == value]
             assert min(abs(i - math.ceil(q * len(ordered))) for i in places) <= max(1, 0.01 * len(ordered))
+
+
+def test_money_means_round_from_the_exact_sum(spark):
+    cases = {"just below half a cent": (20_001, 10_000, 0.0), "half a cent": (2, 1, 0.01), "cents": (1, 5, 0.05)}
+    for name, (amounts, cents, mean) in cases.items():
+        rows = spark.range(amounts).selectExpr(f"CAST(IF(id = 0, {cents} / 100, 0) AS DECIMAL(12,2)) AS v")
+        assert rows.agg(rounded_money_avg("v")).first()[0] == mean, name
+    assert spark.sql("SELECT CAST(NULL AS DECIMAL(12,2)) AS v").agg(rounded_money_avg("v")).first()[0] is None
