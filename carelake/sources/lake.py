@@ -133,6 +133,27 @@ class Lake:
             self.register(layer, table, location)
         return locations
 
+    def overwrite_clustered(self, df: DataFrame, layer: str, table: str, key: str, buckets: int | None = None) -> DataFrame:
+        """Replace a table's rows by ``df`` in hash buckets of ``key``, each sorted by it; returns the table.
+
+        Spark reads such a table as if it were shuffled and sorted already, so
+        joins and groupings on ``key`` need no exchange between tables of equally
+        many ``buckets`` (default: the session's shuffle partitions).  A bucket is
+        read by one task: take enough of them, and aggregate ``df`` first where a
+        few keys hold many rows.  Only the catalog knows the buckets, so the table
+        is found by its name, not by :meth:`attach`.
+        """
+        spark, name = self.spark, self.name(layer, table)
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        version = f"clustered-{uuid.uuid4().hex[:12]}"
+        written = f"{name}_{version[-12:]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+        rows = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        rows.option("path", f"{self.path(layer, table)}/{version}").saveAsTable(written, format="parquet")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")  # the catalog entry only: files of earlier versions stay
+        spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
+        return spark.table(name)
+
     def _commit_path(self, layer: str, version: str) -> str:
         return f"{self.root}/{layer}/_commits/{version}"
 
