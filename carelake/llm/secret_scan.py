@@ -42,33 +42,72 @@ EVIDENCE_STEPS = 10  # steps of -log10(p) in which p-values are counted
 MAX_EVIDENCE = 30
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` over every prefix of an array of integers.
+
+    An append copies the array it extends, so prefixes are built within blocks
+    of about the square root of the array's length, then over the blocks.
+    """
+
+    def prefixes(part: Column) -> Column:
+        after = lambda done, v: F.coalesce(combine(F.get(done, F.size(done) - 1), v), v)
+        return F.aggregate(part, F.array().cast("array<int>"), lambda done, v: F.array_append(done, after(done, v)))
+
+    def joined(parts: Column) -> Column:
+        totals = F.concat(F.array(F.lit(None).cast("int")), prefixes(F.transform(parts, lambda p: F.get(p, F.size(p) - 1))))
+        shifted = lambda part, before: F.transform(part, lambda v: F.coalesce(combine(before, v), v))
+        return F.flatten(F.zip_with(parts, F.slice(totals, F.lit(1), F.size(parts)), shifted))
+
+    def blocks(all_values: Column) -> Column:
+        width = F.greatest(F.ceil(F.sqrt(F.size(all_values))).cast("int"), F.lit(1))
+        last = F.greatest(F.ceil(F.size(all_values) / width).cast("int") - 1, F.lit(0))
+        cut = lambda size: F.transform(F.sequence(F.lit(0), last), lambda i: prefixes(F.slice(all_values, i * size + 1, size)))
+        return _with(_with(width, cut), joined)
+
+    return _with(values, blocks)
+
+
 def _spans(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as (start, rank, kind, end, found), in code points.
 
     Splitting a text at a pattern leaves what lies between its matches, so
     the lengths of both add up to the positions.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    entry = "struct<start:int,rank:int,kind:string,end:int,found:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{entry}>").alias("spans"))
+    entry = "array<struct<start:int,rank:int,kind:string,end:int,found:string>>"
 
-    def add(done: Column, step: Column) -> Column:
-        first = done["at"] + F.length(step["gap"])
-        end = first + F.length(step["found"])
-        span = F.struct(
-            first.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), step["found"].alias("found")
-        )
-        return F.struct(end.alias("at"), F.array_append(done["spans"], span.cast(entry)).alias("spans"))
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        ends = _running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+        span = lambda match, end: F.struct(end - F.length(match), F.lit(KINDS.index(kind)), F.lit(kind), end, match)
+        return F.zip_with(found, ends, span).cast(entry)
 
-    steps = F.arrays_zip(gaps.alias("gap"), found.alias("found"))
-    steps = F.transform(steps, lambda s: F.struct(s["gap"].alias("gap"), s["found"].alias("found")))
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, add, lambda done: done["spans"])).otherwise(F.array().cast(f"array<{entry}>"))
+    return F.when(text.rlike(pattern), _with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(F.array().cast(entry))
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _apart(strings: Column, known: Column) -> Column:
+    """The spans among ``strings`` that overlap none of ``known``.
+
+    In order of their starts, a string is free if no known span before it
+    reaches beyond its start and the next one begins at its end or later.
+    """
+    entry = "array<struct<start:int,is_string:boolean,end:int,span:struct<start:int,rank:int,kind:string,end:int,found:string>>>"
+    listed = lambda spans, is_string: F.transform(
+        spans, lambda s: F.struct(s["start"], F.lit(is_string), s["end"], s if is_string else F.lit(None))
+    ).cast(entry)
+
+    def free(events: Column) -> Column:
+        reached = _running(F.transform(events, lambda e: F.when(e["is_string"], 0).otherwise(e["end"])), F.greatest)
+        begins = F.transform(F.reverse(events), lambda e: F.when(e["is_string"], 2**31 - 1).otherwise(e["start"]))
+        around = F.arrays_zip(events.alias("event"), reached.alias("reached"), F.reverse(_running(begins, F.least)).alias("next"))
+        is_free = lambda a: a["event"]["is_string"] & (a["reached"] <= a["event"]["start"]) & (a["next"] >= a["event"]["end"])
+        return F.transform(F.filter(around, is_free), lambda a: a["event"]["span"])
+
+    return F.when((F.size(strings) == 0) | (F.size(known) == 0), strings).otherwise(_with(F.array_sort(F.concat(listed(strings, True), listed(known, False))), free))
 
 
 def _two_sided(z: Column) -> Column:
@@ -192,9 +231,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")))
     scanned = docs.select(F.col(id_col).alias("doc_id"), F.array_sort(bare(known)).alias("known"), _spans(text, RANDOM, "random").alias("strings"))
-    apart = F.filter("strings", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     tested = F.transform(
-        apart,
+        _apart(F.col("strings"), F.col("known")),
         lambda s: F.struct(
             F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")).alias("span"),
             _length_class(F.length(s["found"])).alias("length_class"),
