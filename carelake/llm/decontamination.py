@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, found through SimHash windows.
 
 A benchmark item is compared with windows of its own size.  Each window and
-each item has a 64-bit SimHash over hashed word shingles, cut into 16 blocks of
-four bits; fingerprints at most 15 bits apart agree on a block at least, so a
-join on (size, block) meets all of them.  Pairs within that radius are then
+each item has a 64-bit SimHash over hashed word shingles, cut into four blocks of
+16 bits.  Fingerprints at most 15 bits apart differ by three bits or fewer in
+one block at least.  The index lists every value so near to an item's, so a join
+on (size, block, value) meets all of them.  Pairs within that radius are then
 compared by their shingles, each weighted by how often it occurs.
 
 A window that reaches the similarity asked for shares most of its shingles with
@@ -11,6 +12,8 @@ the item.  So it is enough to look up every few shingles of a document among
 those of the benchmark, as far apart as still leaves one hit in any such window,
 and to lay windows where a hit puts them.  Nearly all positions of a clean
 corpus need no fingerprint.
+
+Items shorter than a shingle are looked up as they are, at every position.
 """
 
 from __future__ import annotations
@@ -25,23 +28,28 @@ from carelake.sources.tables import read_source
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS = 16, 4
-RADIUS = BLOCKS - 1
+BLOCKS, BLOCK_BITS = 4, 16
+BLOCK_RADIUS = 3  # bits
+RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
+NEAR_BLOCKS = [mask for mask in range(1 << BLOCK_BITS) if mask.bit_count() <= BLOCK_RADIUS]
+
+
+def _words(text: Column) -> Column:
+    """Runs of letters and digits in lower case."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def shingle_hashes(text: Column, step: int = 1) -> Column:
-    """Hashes of every ``step``-th word shingle of a text, in order.
+def shingle_hashes(text: Column, step: int = 1, size: int = SHINGLE_WORDS) -> Column:
+    """Hashes of every ``step``-th shingle of ``size`` words of a text, in order.
 
-    Words are runs of letters and digits in lower case.  A text with fewer
-    words than a shingle is one shingle, a text without words has none.
+    A text with fewer words than a shingle is one shingle, a text without words has none.
     """
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
     def hashes(ws: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.size(ws) - (SHINGLE_WORDS - 1), F.lit(1)), F.lit(step))
-        return F.when(F.size(ws) > 0, F.transform(places, lambda i: F.xxhash64(F.slice(ws, i, SHINGLE_WORDS))))
+        places = F.sequence(F.lit(1), F.greatest(F.size(ws) - (size - 1), F.lit(1)), F.lit(step))
+        return F.when(F.size(ws) > 0, F.transform(places, lambda i: F.xxhash64(F.slice(ws, i, size))))
 
-    return F.coalesce(F.transform(F.array(words), hashes)[0], F.array().cast("array<bigint>"))
+    return F.coalesce(F.transform(F.array(_words(text)), hashes)[0], F.array().cast("array<bigint>"))
 
 
 def windows_at(text: Column, places: Column) -> Column:
@@ -93,10 +101,28 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def short_items_within(texts: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Where ``texts`` hold items of two words up to less than a shingle, as :func:`matching_windows`; None without such items."""
+    words = F.size(_words(F.col("text")))
+    short = stored(benchmark.select("item_id", words.alias("words"), "text").filter(F.col("words").between(2, SHINGLE_WORDS - 1)), "short-items")
+    found = None
+    for (size,) in short.select("words").distinct().collect():  # three sizes at most
+        wanted = short.filter(F.col("words") == size).select("item_id", shingle_hashes(F.col("text"), 1, size)[0].alias("hash"))
+        places = texts.select(ROW_KEY, F.posexplode(shingle_hashes(F.col("text"), 1, size)).alias("start", "hash"))
+        hits = places.join(small_side(wanted), "hash").select(ROW_KEY, "item_id", F.lit(1.0).alias("similarity"), "start", F.lit(1).alias("n"))
+        found = hits if found is None else found.union(hits)
+    return found
+
+
 def matching_windows(texts: DataFrame, benchmark: DataFrame, similarity: float) -> DataFrame:
     """Windows of ``texts`` (``ROW_KEY``, text) at least as similar to a benchmark item: ``ROW_KEY``, item_id, similarity, start, n."""
-    items = stored(benchmark.select(F.col("item_id"), shingle_hashes(F.col("text")).alias("item")).filter(F.size("item") > 0), "items")
-    anchors = items.select(F.size("item").alias("n"), F.posexplode("item").alias("offset", "hash")).distinct()
+    items = stored(
+        benchmark.select("item_id", shingle_hashes(F.col("text")).alias("item"))
+        .filter(F.size("item") > 0)
+        .select("item_id", "item", F.size("item").alias("n"), simhash(F.col("item")).alias("item_print")),
+        "items",
+    )
+    anchors = items.select("n", F.posexplode("item").alias("offset", "hash")).distinct()
     step = lookup_step([r.n for r in anchors.select("n").distinct().collect()], similarity)
     windows = stored(
         texts.select(ROW_KEY, F.posexplode(shingle_hashes(F.col("text"), step)).alias("at", "hash"))
@@ -107,23 +133,28 @@ def matching_windows(texts: DataFrame, benchmark: DataFrame, similarity: float)
     )
     places = stored(windows.groupBy(ROW_KEY).agg(F.collect_set(F.struct("start", "n")).alias("places")), "places")
     cut = stored(
-        texts.join(small_side(places), ROW_KEY)
+        texts.join(small_side(places, values=F.size("places")), ROW_KEY)
         .select(ROW_KEY, F.inline(windows_at(F.col("text"), F.col("places"))))
         .filter(F.size("window") > 0)
         .withColumn("print", simhash(F.col("window"))),
         "prints",
     )
-    indexed = items.select("item_id", "item", F.size("item").alias("n"), simhash(F.col("item")).alias("item_print"))
-    by_block = stored(indexed.select("*", F.posexplode("item_print").alias("block", "bits")), "blocks")
-    return (
+    blocks = items.select("item_id", "n", F.posexplode("item_print").alias("block", "value"))
+    index = stored(blocks.withColumn("mask", F.explode(F.lit(NEAR_BLOCKS))).select("item_id", "n", "block", F.expr("value ^ mask").alias("bits")), "blocks")
+    near = F.transform(F.zip_with("print", "item_print", lambda a, b: a.bitwiseXOR(b)), lambda x: F.bit_count(x) <= BLOCK_RADIUS)
+    found = (
         cut.select("*", F.posexplode("print").alias("block", "bits"))
-        .join(small_side(by_block), ["n", "block", "bits"])
+        .join(small_side(index), ["n", "block", "bits"])
+        .drop("n")
+        .join(small_side(items, values=F.col("n")), "item_id")
         .filter(bit_distance(F.col("print"), F.col("item_print")) <= RADIUS)
-        .filter(F.col("block") == F.array_position(F.zip_with("print", "item_print", lambda a, b: a == b), True) - 1)
+        .filter(F.col("block") == F.array_position(near, True) - 1)  # a pair counts in the first block that it shares
         .withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
         .filter(F.col("similarity") >= similarity)
         .select(ROW_KEY, "item_id", "similarity", "start", "n")
     )
+    short = short_items_within(texts, benchmark)
+    return found if short is None else found.union(short)
 
 
 def find_benchmark_passages(
@@ -137,7 +168,7 @@ def find_benchmark_passages(
 
     One row per document and item, for the most similar window (the first of
     equals), from ``similarity`` up.  Texts that are null or hold no word
-    match nothing.  Rows that repeat an id are searched each and reported
+    match nothing; an item of one word matches only a text that is that word.  Rows that repeat an id are searched each and reported
     together; rows with a null id are left out.
     """
     texts = with_row_keys(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null"))

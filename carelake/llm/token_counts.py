@@ -42,6 +42,7 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 FIRST_SPACE = regex.compile(f"[{SPACE}]")
 NOT_SPACE = "\x1c\x1d\x1e\x1f"  # str.split() takes these for white space, the tokenizer does not
+NEWER_CAPITALS = (("\ua7cb", "\u0264"), ("\ua7dc", "\u019b"))  # the tokenizer lower-cases these, older versions of Python do not
 LAST_SPACE = regex.compile(f"(?r)[{SPACE}]")
 
 
@@ -90,6 +91,8 @@ class TokenTransducer:
         """Whether the merge rules leave the tokens ``left`` and ``right`` as they are when they meet."""
         known = self.adjacent.get((left, right))
         if known is None:
+            if len(self.adjacent) > KEPT_TRANSITIONS:
+                self.adjacent.clear()
             tokens = [self.single[s] for s in self.symbols[left] + self.symbols[right]]
             while True:
                 best = min((self.merged[pair][0] for pair in zip(tokens, tokens[1:]) if pair in self.merged), default=None)
@@ -150,6 +153,8 @@ class TokenTransducer:
         """Tokens of a text without special tokens, which starts and ends at a piece's bounds."""
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            for capital, small in NEWER_CAPITALS:
+                text = text.replace(capital, small)
         text = text.lower()
         words = PIECES.findall(text) if any(mark in text for mark in NOT_SPACE) else text.split()
         total = 0
