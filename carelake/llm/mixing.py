@@ -10,6 +10,9 @@ kept whole and may miss their share.
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,13 +60,24 @@ def tempered_targets(cells: DataFrame, margin: str, temper: float = TEMPER) -> D
     return sizes.select(margin, (F.col("size") / F.sum("size").over(Window.partitionBy())).alias("share"))
 
 
+def margin_gaps(fitted: DataFrame, targets: Iterable[str]) -> DataFrame:
+    """How far the weights of :func:`rake` are from each target: margin, value, share, reached and gap, relative to the share.
+
+    Shares are of all weight.  Targets for values that no cell has are not listed.
+    """
+    listed = F.array(*(F.struct(F.lit(m).alias("margin"), F.col(m).cast("string").alias("value"), F.col(f"{m}_share").alias("share")) for m in targets))
+    sums = fitted.select("weight", F.inline(listed)).groupBy("margin", "value").agg(F.first("share").alias("share"), F.sum("weight").alias("reached"))
+    return sums.withColumn("gap", F.abs(F.col("reached") - F.col("share")) / F.greatest("share", F.lit(1e-12)))
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """``cells`` with a ``weight`` whose shares meet the targets of every margin.
 
     ``targets`` gives (value, share) for each margin column; values without a
     target get weight 0.  Fitting stops when no margin is off by more than
     ``TOLERANCE`` of its share, or after ``MAX_STEPS`` steps where targets
-    contradict each other.
+    contradict each other.  Then a warning is given, and :func:`margin_gaps`
+    tells by how much each value misses its share.
     """
     for margin, shares in targets.items():
         cells = cells.join(shares.select(margin, F.col("share").alias(f"{margin}_share")), margin, "left").fillna(0.0, [f"{margin}_share"])
@@ -74,10 +88,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
                 total = F.sum("weight").over(Window.partitionBy(margin))
                 fitted = fitted.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"{margin}_share") / total).otherwise(0.0))
         fitted = stored(fitted, "raking")
-        first = next(iter(targets))  # the last margin is exact after a sweep, the first is off the most
-        gap = F.abs(F.sum("weight") - F.first(f"{first}_share")) / F.greatest(F.first(f"{first}_share"), F.lit(1e-12))
-        if not fitted.groupBy(first).agg(gap.alias("gap")).filter(F.col("gap") > TOLERANCE).head(1):
-            break
+        if margin_gaps(fitted, targets).filter(F.col("gap") > TOLERANCE).isEmpty():
+            return fitted
+    warnings.warn("the targets contradict each other; margin_gaps() of the fitted cells tells which are missed", stacklevel=2)
     return fitted
 
 

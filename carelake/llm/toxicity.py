@@ -23,12 +23,12 @@ from carelake.sources.lake import stored
 from carelake.sources.tables import read_source
 
 MAX_TRAINING_ROWS = 12_000
-MAX_TERMS = 256
 MIN_ASSOCIATION = 60.0  # chi-squared of a term with the label; lower values let in words of a few texts and their copies
 RIDGE = 0.01
 SWAP_PENALTY = 10.0
 MISS_COST = 3.0  # how many false alarms a missed toxic text weighs as much as
 NEWTON_STEPS = 12
+FIT_ROWS = 1_000  # training rows that fitting widens to floating point at a time
 NEUTRAL = "people"
 
 # Names of groups of people, by kind; a name is swapped for others of its kind.
@@ -135,11 +135,11 @@ def fit(texts: list[set[str]], labels: np.ndarray, terms: list[str]) -> tuple[np
     of the linear score, averaged over the swaps of a text.
     """
     place = {term: i for i, term in enumerate(terms)}
-    present = np.zeros((len(texts), len(terms) + 1))
-    present[:, -1] = 1
+    present = np.zeros((len(texts), len(terms) + 1), dtype=bool)
+    present[:, -1] = True
     penalty = np.diag([RIDGE] * len(terms) + [1e-6])
     for row, words in enumerate(texts):
-        present[row, [place[w] for w in words if w in place]] = 1
+        present[row, [place[w] for w in words if w in place]] = True
         pairs = swaps(words)
         for lost, gained in pairs:
             change = {place[w]: -1.0 for w in lost if w in place} | {place[w]: 1.0 for w in gained if w in place}
@@ -148,9 +148,12 @@ def fit(texts: list[set[str]], labels: np.ndarray, terms: list[str]) -> tuple[np
     weights = np.zeros(len(terms) + 1)
     cost = np.where(labels == 1, MISS_COST, 1.0)
     for _ in range(NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(-np.clip(present @ weights, -30, 30)))
-        slope = present.T @ (cost * (chance - labels)) + penalty @ weights
-        curve = (present * (cost * chance * (1 - chance))[:, None]).T @ present + penalty
+        slope, curve = penalty @ weights, penalty.copy()
+        for at in range(0, len(texts), FIT_ROWS):
+            rows, times = present[at : at + FIT_ROWS].astype(float), cost[at : at + FIT_ROWS]
+            chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+            slope += rows.T @ (times * (chance - labels[at : at + FIT_ROWS]))
+            curve += (rows * (times * chance * (1 - chance))[:, None]).T @ rows
         step = np.linalg.solve(curve, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -168,12 +171,12 @@ def _words(text: str) -> Column:
     return split(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_terms: int = MAX_TERMS) -> tuple[dict[str, float], float]:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> tuple[dict[str, float], float]:
     """Weights of terms and the intercept, from at most ``max_rows`` labelled rows outside the held-out fold.
 
-    Terms are the words whose presence says most about the label by a
-    chi-squared statistic, ``max_terms`` at most, and the names of groups.  Spark counts
-    them; only the terms that a text holds and words that begin like a group's name reach the driver.
+    Terms are all words whose presence says enough about the label by a
+    chi-squared statistic, and the names of groups.  The training rows bound how many
+    can.  Spark counts them; only the terms that a text holds and words that begin like a group's name reach the driver.
     """
     rows = stored(training_texts(docs, labels, "toxic", max_rows).select(_words("text").alias("words"), "label"), "toxic-training")
     size, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -188,8 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.sum("label").alias("hits"))
         .filter((n > 1) & (n < size) & (association >= MIN_ASSOCIATION))
-        .orderBy(association.desc(), "word")
-        .limit(max_terms)
+        .select("word")
     )
     terms = sorted({r.word for r in chosen.collect()} | names)
     # Words that begin like a name are needed to tell whether a swap takes a stem away.

@@ -2,6 +2,7 @@
 
 import binascii
 import os
+import random
 
 import numpy as np
 import pytest
@@ -109,3 +110,28 @@ def test_shards_follow_the_key_and_slots_have_no_gap(spark):
     row = rows[rows.doc_id == 3].iloc[0]
     assert (row["size"], row.text_crc32) == (22, binascii.crc32("ééé".encode()))
     assert sharding.assign_shards(docs.limit(0)).count() == 0
+
+
+def test_targets_that_contradict_each_other_are_reported(spark):
+    # All of source "a" is English, so it cannot be 90 % of the tokens and English only 10 %.
+    cells = spark.createDataFrame([("a", "en", 50.0), ("b", "de", 50.0)], "source string, lang string, tokens double")
+    share = lambda name, one, other: spark.createDataFrame([(one, 0.9), (other, 0.1)], f"{name} string, share double")
+    contradicting = {"source": share("source", "a", "b"), "lang": share("lang", "de", "en")}
+    with pytest.warns(UserWarning, match="contradict"):
+        fitted = mixing.rake(cells, contradicting)
+    missed = {(r.margin, r.value): r.gap for r in mixing.margin_gaps(fitted, contradicting).filter("gap > 0.01").collect()}
+    assert missed == pytest.approx({("source", "a"): 8 / 9, ("source", "b"): 8})
+
+
+def test_raked_weights_equal_a_plain_fit(spark):
+    pick = random.Random(3)
+    tokens = {(s, l): pick.uniform(1, 99) for s in "abc" for l in ("de", "en")}
+    want = {"source": {"a": 0.5, "b": 0.3, "c": 0.2}, "lang": {"de": 0.4, "en": 0.6}}
+    weights = dict(tokens)
+    for _ in range(200):
+        for at, margin in enumerate(want):
+            sums = {v: sum(w for cell, w in weights.items() if cell[at] == v) for v in want[margin]}
+            weights = {cell: w * want[margin][cell[at]] / sums[cell[at]] for cell, w in weights.items()}
+    cells = spark.createDataFrame([(*cell, t) for cell, t in tokens.items()], "source string, lang string, tokens double")
+    fitted = mixing.rake(cells, {m: spark.createDataFrame(list(v.items()), f"{m} string, share double") for m, v in want.items()})
+    assert {(r.source, r.lang): r.weight for r in fitted.collect()} == pytest.approx(weights, rel=1e-3)
