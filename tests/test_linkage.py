@@ -2,6 +2,7 @@
 
 import random
 
+from carelake.operators import linkage
 from carelake.operators.linkage import NEAR, SAME, learn_weights
 from carelake.plans.linkage import link_to_registry
 
@@ -43,3 +44,13 @@ def test_rare_agreement_weighs_more():
     patterns = [({"rare": SAME, "common": SAME}, 90), ({"rare": 0, "common": SAME}, 300), ({"rare": 0, "common": 0}, 400)]
     learned = learn_weights(patterns, chance, 1e5).by_outcome
     assert learned["rare"][SAME] > learned["common"][SAME] > 0 > learned["rare"][0]
+
+
+def test_no_table_of_records_is_gathered_on_the_driver(spark, monkeypatch):
+    people = spark.range(40).selectExpr("id", "'ana' AS first_name", "concat('lee', id) AS last_name", "'F' AS gender", "'2000-01-01' AS dob", "'1 a street' AS address")
+    compared, outcomes = [], linkage._outcomes
+    monkeypatch.setattr(linkage, "_outcomes", lambda pairs, fields: compared.append(pairs) or outcomes(pairs, fields))
+    links = link_to_registry(people.withColumnRenamed("id", "outside_id"), people.withColumnRenamed("id", "patient_id"))
+    assert len(compared) == 2  # candidates and chance pairs
+    for frame in (*compared, links):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
