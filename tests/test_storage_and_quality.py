@@ -192,3 +192,8 @@ def test_one_bad_file_among_good_ones_stops_a_feed(spark, broken):
     with pytest.raises(Exception):
         ingest_feed(spark, landing, lake, "patient_feed", f"{lake.root}/_checkpoint", PATIENT_FEED_SCHEMA)
     assert not path_exists(spark, bronze_data_dir(lake, "patient_feed"))
+
+
+def test_delivery_profile_shuffles_no_text(spark):
+    feed = spark.sql("SELECT 1 AS id, 'a long text' AS address, 'f' AS source_file, timestamp_ntz'2024-01-01' AS arrived_at")
+    assert "address" not in quality.delivery_profile(feed, "f")._jdf.queryExecution().executedPlan().toString()
