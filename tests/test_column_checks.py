@@ -58,6 +58,14 @@ def test_rules_equal_a_count_of_all_values(spark, table):
     assert all(set(json.loads(r.row)) == set(df.columns) for r in broken.limit(20).collect())
 
 
+def test_rows_are_not_gathered_on_the_driver_to_find_those_that_break_a_rule(spark):
+    table = spark.range(200).selectExpr("id", "id % 4 AS ward", "IF(id = 7, 'x', concat('w', id % 4)) AS name")
+    rules, broken = dependency_rules(table)
+    assert ("ward", "name", 200, 1) in [tuple(r) for r in rules.collect()]
+    assert [json.loads(r.row)["id"] for r in broken.filter("determinant = 'ward'").collect()] == [7]
+    assert "Broadcast" not in broken._jdf.queryExecution().executedPlan().toString()
+
+
 def test_profiles_merge_without_reading_old_rows_again(spark):
     claims = spark.read.parquet(f"{data_dir('odd')}/claim_feed.parquet")
     lake = Lake.in_scratch(spark, "profiles")
