@@ -73,7 +73,15 @@ def test_a_refresh_leaves_the_files_of_other_buckets_alone(spark):
     refresh.refresh_patients(lake, landed(feed, [first]).unionByName(one_patient))
     after = files()
     assert len(before) == len(after) > 20
-    assert sum(before[bucket] != after[bucket] for bucket in before) == 1
+    assert before == after  # the delivered row changes nothing
+    # A new phone number, made up for the test, in the third delivery.
+    third = one_patient.withColumns({"phone": F.lit("changed"), "arrived_at": F.col("arrived_at") + F.expr("INTERVAL 1 DAY")})
+    refresh.refresh_patients(lake, landed(feed, [first]).unionByName(one_patient).unionByName(third))
+    added = {bucket: names - after[bucket] for bucket, names in files().items() if names != after[bucket]}
+    assert [len(names) for names in added.values()] == [1]
+    assert all(names >= after[bucket] for bucket, names in files().items())
+    [written] = [f"{store.path}/{bucket}/{name}" for bucket, names in added.items() for name in names]
+    assert sorted(r.is_active for r in spark.read.parquet(written).collect()) == ["N", "Y"]
 
 
 def test_a_run_that_died_is_made_good_from_bronze(spark, monkeypatch):
