@@ -57,6 +57,15 @@ def test_type2_two_different_rows_of_one_key_in_one_delivery_fail(spark):
         scd2_merge(None, source, ["k"], ["phone", "plan"], "arrived_at").collect()
 
 
+def test_type2_shuffles_rows_once_and_drops_repeated_ones(spark):
+    source = spark.range(1000).selectExpr("id * 7 AS k", "'1' AS phone", "1 AS plan", "'a' AS addr", "date'2024-02-01' AS start_date", "timestamp_ntz'2024-02-01' AS arrived_at")
+    merged = scd2_merge(None, source, ["k"], ["phone", "plan"], "arrived_at")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    merged = scd2_merge(None, source.unionAll(source).coalesce(1), ["k"], ["phone", "plan"], "arrived_at")
+    assert merged.count() == merged.select("k").distinct().count() == 1000
+    assert scd2_merge(merged, source.unionAll(source).repartition(3), ["k"], ["phone", "plan"], "arrived_at").count() == 1000
+
+
 def test_type1_cases(spark):
     schema = "k int, v string"
     t = spark.createDataFrame([(1, "a"), (2, "b")], schema)
