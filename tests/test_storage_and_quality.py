@@ -197,3 +197,25 @@ def test_one_bad_file_among_good_ones_stops_a_feed(spark, broken):
 def test_delivery_profile_shuffles_no_text(spark):
     feed = spark.sql("SELECT 1 AS id, 'a long text' AS address, 'f' AS source_file, timestamp_ntz'2024-01-01' AS arrived_at")
     assert "address" not in quality.delivery_profile(feed, "f")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rule_checks_compile_and_name_failed_rules_in_order(spark):
+    from carelake.operators.validate import validate
+
+    rows = spark.createDataFrame([(1, 1), (0, 1), (0, 0), (None, 1)], "a int, b int")
+    checked = validate(rows, {"a_set": F.col("a") > 0, "b_set": F.col("b") > 0})
+    assert [(r.failed_rules, r.is_valid) for r in checked.collect()] == [([], True), (["a_set"], False), (["a_set", "b_set"], False), (["a_set"], False)]
+    assert "lambda" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_claim_refresh_parses_amounts_once(spark, monkeypatch):
+    from carelake.plans import refresh
+    from carelake.sources.tables import read_source
+    from tests.conftest import data_dir
+
+    lake, written = Lake.in_scratch(spark, "claims-once"), {}
+    store = lake.overwrite_together
+    monkeypatch.setattr(lake, "overwrite_together", lambda layer, tables: written.update(tables) or store(layer, tables))
+    refresh.refresh_claims(lake, read_source(spark, data_dir("sf0.001"), "claim_feed"))
+    assert sorted(written) == ["claims", "claims_quarantine"]
+    assert all("[0-9]{1,10}" not in table._jdf.queryExecution().optimizedPlan().toString() for table in written.values())
